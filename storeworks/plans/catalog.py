@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import views
+from ..operators import quality, views
+from ..sources import sinks
 from ..sources.tables import load_db
 
 
@@ -77,3 +78,54 @@ def search_specialists(spark: SparkSession, data_dir: str) -> DataFrame:
         load_db(spark, data_dir), specialization_ids=[1, 2],
         regions=["Заречный округ", "Озёрный край"], contract_statuses=["active"],
         available=True)
+
+
+# ---------------------------------------------------------------- data quality
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_not_null(load_db(spark, data_dir))
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique(load_db(spark, data_dir))
+
+
+def check_enum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_enum(load_db(spark, data_dir))
+
+
+def check_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_length(load_db(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(load_db(spark, data_dir))
+
+
+def check_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_date_order(load_db(spark, data_dir))
+
+
+def check_terminal_actor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_terminal_actor(load_db(spark, data_dir))
+
+
+def check_delete_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blockers for deleting every task cancelled before 2025."""
+    db = load_db(spark, data_dir)
+    ids = (db.service_tasks
+           .where((F.col("status") == "cancelled")
+                  & (F.col("cancelled_at") < F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")))
+           .select("id"))
+    return quality.check_delete_blockers(db, "service_tasks", ids)
+
+
+def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation counts per table, rule and column; the full violation list
+    is written next to the summary."""
+    db = load_db(spark, data_dir)
+    folder = sinks.run_folder(spark, "quality_summary", data_dir)
+    path = sinks.commit_table(quality.all_violations(db).distinct(), f"{folder}/violations",
+                              partition_by=["table_name"])
+    violations = spark.read.parquet(path)
+    return quality.quality_summary(db, violations)
