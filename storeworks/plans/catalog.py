@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import quality, views
+from ..operators import matching, quality, reports, views
 from ..sources import sinks
 from ..sources.tables import load_db
 
@@ -129,3 +129,99 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                               partition_by=["table_name"])
     violations = spark.read.parquet(path)
     return quality.quality_summary(db, violations)
+
+
+# ------------------------------------------------------------------- matching
+
+def match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.match_candidates(load_db(spark, data_dir))
+
+
+def route_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.route_tasks(load_db(spark, data_dir))
+
+
+def candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.candidate_counts(load_db(spark, data_dir))
+
+
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.coverage_gaps(load_db(spark, data_dir))
+
+
+def best_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.best_assignment(load_db(spark, data_dir))
+
+
+# -------------------------------------------------------------------- reports
+
+def assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.assignment_audit(load_db(spark, data_dir))
+
+
+def lapsed_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.lapsed_contracts(load_db(spark, data_dir), as_of="2026-07-01")
+
+
+def expiring_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.expiring_contracts(load_db(spark, data_dir), as_of="2026-07-01", days=30)
+
+
+def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.double_bookings(load_db(spark, data_dir))
+
+
+def specialist_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.specialist_utilization(load_db(spark, data_dir))
+
+
+def workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.workload(load_db(spark, data_dir), by="specialist")
+
+
+def recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.recurrence(load_db(spark, data_dir), min_tasks=2)
+
+
+def recruitment_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.recruitment_timeliness(load_db(spark, data_dir), as_of="2026-07-01")
+
+
+def task_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.task_rollup(load_db(spark, data_dir))
+
+
+def cancellation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cancellation_report(load_db(spark, data_dir))
+
+
+def assignment_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.assignment_lead_times(load_db(spark, data_dir))
+
+
+def top_backlog_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_backlog_stores(load_db(spark, data_dir), k=10)
+
+
+def request_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.request_fulfilment(load_db(spark, data_dir))
+
+
+def office_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.office_throughput(load_db(spark, data_dir))
+
+
+def overdue_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.overdue_tasks(load_db(spark, data_dir), as_of="2026-07-01")
+
+
+def inactive_store_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.inactive_store_tasks(load_db(spark, data_dir))
+
+
+def stale_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.stale_requests(load_db(spark, data_dir))
+
+
+def duplicate_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.duplicate_tasks(load_db(spark, data_dir))
