@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import matching, quality, reports, views
+from ..operators import history, matching, quality, reports, views
 from ..sources import sinks
 from ..sources.tables import load_db
 
@@ -225,3 +225,52 @@ def stale_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.duplicate_tasks(load_db(spark, data_dir))
+
+
+# ---------------------------------------------------------------- status log
+
+def status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.status_as_of(load_db(spark, data_dir), as_of="2025-06-30 23:59:59")
+
+
+def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.stage_durations(load_db(spark, data_dir))
+
+
+def history_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.history_conformance(load_db(spark, data_dir))
+
+
+def reconcile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.reconcile_history(load_db(spark, data_dir))
+
+
+def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.daily_backlog(load_db(spark, data_dir), "2024-01-01", "2026-06-30")
+
+
+def process_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.process_variants(load_db(spark, data_dir))
+
+
+def transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.transition_counts(load_db(spark, data_dir))
+
+
+def task_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.task_timeline(load_db(spark, data_dir))
+
+
+def actor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.actor_sessions(load_db(spark, data_dir), gap_minutes=30)
+
+
+def dedupe_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the de-duplicated log ordered by task and time and returns it
+    read back from the written folder."""
+    db = load_db(spark, data_dir)
+    folder = sinks.run_folder(spark, "dedupe_history", data_dir)
+    clean = history.dedupe_history(db.task_status_history)
+    path = sinks.commit_table(clean, f"{folder}/task_status_history",
+                              cluster_by=["task_id"], sort_within=["task_id", "changed_at", "id"])
+    return spark.read.schema(db.task_status_history.schema).parquet(path)
