@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import history, matching, quality, reports, views
+from ..operators import history, ingest, matching, quality, reports, views
 from ..sources import sinks
 from ..sources.tables import load_db
 
@@ -274,3 +274,58 @@ def dedupe_history(spark: SparkSession, data_dir: str) -> DataFrame:
     path = sinks.commit_table(clean, f"{folder}/task_status_history",
                               cluster_by=["task_id"], sort_within=["task_id", "changed_at", "id"])
     return spark.read.schema(db.task_status_history.schema).parquet(path)
+
+
+# ------------------------------------------------------------------ ingestion
+
+def load_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated load of the seven tables into a run folder; returns the
+    per-table counts."""
+    folder = sinks.run_folder(spark, "load_database", data_dir)
+    return ingest.load_database(spark, data_dir, folder)
+
+
+def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New task ids for the create commands, above the largest task id."""
+    db = load_db(spark, data_dir)
+    batch = db.task_commands.where(F.col("kind") == "create").select("cmd_id", "at")
+    return ingest.assign_ids(batch, db.service_tasks, ["at", "cmd_id"], floor=0).select("cmd_id", "id")
+
+
+def validate_task_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    db = load_db(spark, data_dir)
+    return ingest.validate_task_batch(db, db.service_tasks, mode="quarantine")
+
+
+def write_clustered_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the clustered layouts and returns the tasks read back."""
+    from ..sources.schema import SERVICE_TASKS
+
+    db = load_db(spark, data_dir)
+    folder = sinks.run_folder(spark, "write_clustered_tasks", data_dir)
+    paths = ingest.write_clustered(db, folder)
+    back = ingest.read_written(spark, SERVICE_TASKS, paths["service_tasks"])
+    return back.select("id", "title", "store_id", "date_start", "date_end", "status", "created_at")
+
+
+def intake_specialists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appends accepted HR submissions to a new specialists version, writes
+    the rejected ones with their reason, and returns the accepted rows."""
+    db = load_db(spark, data_dir)
+    folder = sinks.run_folder(spark, "intake_specialists", data_dir)
+    accepted, rejected, new_specialists = ingest.intake_specialists(db, db.specialist_intake)
+    sinks.commit_table(new_specialists, f"{folder}/specialists")
+    sinks.commit_table(rejected, f"{folder}/rejected_intake")
+    return accepted
+
+
+def purge_cancelled_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes task and log versions without the purged tasks (never over
+    the folders being read) and returns one outcome per candidate."""
+    db = load_db(spark, data_dir)
+    folder = sinks.run_folder(spark, "purge_cancelled_tasks", data_dir)
+    outcomes, new_tasks, new_log = ingest.purge_cancelled(db, cutoff="2025-01-01 00:00:00")
+    outcomes_path = sinks.commit_table(outcomes, f"{folder}/outcomes")
+    sinks.commit_table(new_tasks, f"{folder}/service_tasks")
+    sinks.commit_table(new_log, f"{folder}/task_status_history")
+    return spark.read.parquet(outcomes_path).select("task_id", "outcome", "n_log_rows", "n_blockers")
