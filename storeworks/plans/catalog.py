@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import history, ingest, matching, quality, reports, views
+from ..operators import history, ingest, lifecycle, matching, quality, reports, views
 from ..sources import sinks
 from ..sources.tables import load_db
 
@@ -329,3 +329,88 @@ def purge_cancelled_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks.commit_table(new_tasks, f"{folder}/service_tasks")
     sinks.commit_table(new_log, f"{folder}/task_status_history")
     return spark.read.parquet(outcomes_path).select("task_id", "outcome", "n_log_rows", "n_blockers")
+
+
+# ------------------------------------------------------------------ lifecycle
+
+def _commit_task_change(spark, data_dir, job, results, new_tasks, new_log=None):
+    """Write the results, the new task version and the appended log rows,
+    each once, and return the results read back."""
+    folder = sinks.run_folder(spark, job, data_dir)
+    path = sinks.commit_table(results, f"{folder}/results")
+    sinks.commit_table(results.where(F.col("outcome") == "rejected"), f"{folder}/rejected")
+    sinks.commit_table(new_tasks, f"{folder}/service_tasks", partition_by=["status"])
+    if new_log is not None:
+        sinks.commit_table(new_log, f"{folder}/task_status_history_appended")
+    return spark.read.parquet(path).select(*results.columns)
+
+
+def create_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    db = load_db(spark, data_dir)
+    results, new_tasks, new_log = lifecycle.create_tasks(db)
+    return _commit_task_change(spark, data_dir, "create_tasks", results, new_tasks, new_log)
+
+
+def _single_kind(spark, data_dir, kind, job):
+    db = load_db(spark, data_dir)
+    judged = lifecycle.judge_task_commands(db, kind)
+    results = judged.select("cmd_id", "task_id", "outcome", "reason")
+    new_tasks = lifecycle.apply_task_change(db, kind, judged)
+    new_log = None if kind == "edit" else lifecycle.append_history(db, {kind: judged})
+    return _commit_task_change(spark, data_dir, job, results, new_tasks, new_log)
+
+
+def edit_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single_kind(spark, data_dir, "edit", "edit_tasks")
+
+
+def send_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single_kind(spark, data_dir, "send", "send_tasks")
+
+
+def assign_specialists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single_kind(spark, data_dir, "assign", "assign_specialists")
+
+
+def close_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single_kind(spark, data_dir, "close", "close_tasks")
+
+
+def cancel_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single_kind(spark, data_dir, "cancel", "cancel_tasks")
+
+
+def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows for the accepted create, send, assign, close and cancel
+    commands, appended as a new file set beside the stored log."""
+    db = load_db(spark, data_dir)
+    rows = lifecycle.append_history(db, lifecycle.judge_all_kinds(db))
+    folder = sinks.run_folder(spark, "append_history", data_dir)
+    path = sinks.commit_table(rows, f"{folder}/task_status_history_appended")
+    return spark.read.parquet(path).select(*lifecycle.HISTORY_COLUMNS)
+
+
+def open_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    db = load_db(spark, data_dir)
+    results, new_requests = lifecycle.open_requests(db)
+    folder = sinks.run_folder(spark, "open_requests", data_dir)
+    path = sinks.commit_table(results, f"{folder}/results")
+    sinks.commit_table(new_requests, f"{folder}/recruitment_requests", partition_by=["status"])
+    return spark.read.parquet(path).select(*results.columns)
+
+
+def advance_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    db = load_db(spark, data_dir)
+    results, new_requests = lifecycle.advance_requests(db)
+    folder = sinks.run_folder(spark, "advance_requests", data_dir)
+    path = sinks.commit_table(results, f"{folder}/results")
+    sinks.commit_table(new_requests, f"{folder}/recruitment_requests", partition_by=["status"])
+    return spark.read.parquet(path).select(*results.columns)
+
+
+def apply_task_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replays all task commands in time order; writes the new task version,
+    the appended log rows and the rejected commands once per input."""
+    db = load_db(spark, data_dir)
+    results, new_tasks, new_log = lifecycle.apply_task_commands(db, materialize=sinks.cut_lineage)
+    return _commit_task_change(spark, data_dir, "apply_task_commands", results, new_tasks, new_log)
