@@ -248,18 +248,22 @@ def dedupe_history(history: DataFrame) -> DataFrame:
     return history.distinct()
 
 
-def late_rows(history: DataFrame, tolerance_hours: int = 24, buckets: int = 64) -> DataFrame:
+def late_rows(history: DataFrame, tolerance_hours: int = 24, buckets: int = 64,
+              initial_newest=None) -> DataFrame:
     """Rows whose time is more than ``tolerance_hours`` behind the newest
     time among rows that arrived earlier (smaller id).
 
     The running maximum in arrival order is computed without one global
     window: rows are cut into id ranges, each range keeps its own running
     maximum, and the maxima of all earlier ranges come from a small
-    per-range summary.
+    per-range summary.  ``initial_newest`` is the newest time seen before
+    these rows (a column over no input, such as a scalar subquery).
     """
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = history.agg(F.percentile_approx(F.col("id").cast("double"), fractions, 10000)).scalar()
-    h = history.withColumn("_b", F.size(F.filter(bounds, lambda b: b < F.col("id").cast("double"))))
+    h = (history.withColumn("_bounds", bounds)
+         .withColumn("_b", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("id").cast("double"))))
+         .drop("_bounds"))
     order = Window.partitionBy("_b").orderBy("id")
     # Exact copies share their id, so they are neighbours in arrival order.
     h = (h.withColumn("_dup", F.lag("id").over(order) == F.col("id"))
@@ -270,7 +274,7 @@ def late_rows(history: DataFrame, tolerance_hours: int = 24, buckets: int = 64)
     per = per.withColumn("_earlier", F.max("_m").over(
         Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
     h = h.join(F.broadcast(per.select("_b", "_earlier")), "_b", "left")
-    newest = F.greatest("_inner", "_earlier")
+    newest = F.greatest("_inner", "_earlier", *([initial_newest] if initial_newest is not None else []))
     behind = seconds_between(F.col("changed_at"), newest)
     return (h.where(F.col("changed_at").isNotNull() & newest.isNotNull()
                     & (F.timestamp_diff("MICROSECOND", F.col("changed_at"), newest)

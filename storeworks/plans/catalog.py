@@ -414,3 +414,51 @@ def apply_task_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     db = load_db(spark, data_dir)
     results, new_tasks, new_log = lifecycle.apply_task_commands(db, materialize=sinks.cut_lineage)
     return _commit_task_change(spark, data_dir, "apply_task_commands", results, new_tasks, new_log)
+
+
+# ------------------------------------------------------------------ streaming
+
+def _stream_dir(spark, job, data_dir):
+    return sinks.run_folder(spark, job, data_dir)
+
+
+def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..streaming import jobs
+    return jobs.run_notifications(spark, data_dir, _stream_dir(spark, "stream_notifications", data_dir))
+
+
+def stream_task_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..streaming import jobs
+    return jobs.run_task_state(spark, data_dir, _stream_dir(spark, "stream_task_state", data_dir))
+
+
+def stream_hourly_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..streaming import jobs
+    return jobs.run_hourly_transitions(spark, data_dir,
+                                       _stream_dir(spark, "stream_hourly_transitions", data_dir))
+
+
+def stream_unassigned_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..streaming import jobs
+    return jobs.run_unassigned_alerts(spark, data_dir,
+                                      _stream_dir(spark, "stream_unassigned_alerts", data_dir))
+
+
+def stream_dedup_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..streaming import jobs
+    return jobs.run_dedup_history(spark, data_dir, _stream_dir(spark, "stream_dedup_history", data_dir))
+
+
+def stream_request_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..streaming import jobs
+    return jobs.run_request_board(spark, data_dir, _stream_dir(spark, "stream_request_board", data_dir))
+
+
+def stream_actor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..streaming import jobs
+    return jobs.run_actor_sessions(spark, data_dir, _stream_dir(spark, "stream_actor_sessions", data_dir))
+
+
+def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..streaming import jobs
+    return jobs.run_late_rows(spark, data_dir, _stream_dir(spark, "stream_late_rows", data_dir))
