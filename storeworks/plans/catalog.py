@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import history, ingest, lifecycle, matching, quality, reports, views
+from ..operators import (approx, graph, history, ingest, lifecycle, matching, quality, reports,
+                         similarity, views)
 from ..sources import sinks
 from ..sources.tables import load_db
 
@@ -462,3 +463,29 @@ def stream_actor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..streaming import jobs
     return jobs.run_late_rows(spark, data_dir, _stream_dir(spark, "stream_late_rows", data_dir))
+
+
+# ------------------------------------------------------ sketches and graphs
+
+def approx_distinct_specialists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_specialists(load_db(spark, data_dir))
+
+
+def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_lead_time_quantiles(load_db(spark, data_dir))
+
+
+def frequent_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.frequent_stores(load_db(spark, data_dir))
+
+
+def store_service_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.store_service_clusters(load_db(spark, data_dir))
+
+
+def store_backlog_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.store_backlog_ranks(load_db(spark, data_dir))
+
+
+def near_duplicate_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.near_duplicate_tasks(load_db(spark, data_dir))
