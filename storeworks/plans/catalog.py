@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import (approx, graph, history, ingest, lifecycle, matching, quality, reports,
-                         similarity, views)
+                         predict, similarity, views)
 from ..sources import sinks
 from ..sources.tables import load_db
 
@@ -489,3 +489,27 @@ def store_backlog_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.near_duplicate_tasks(load_db(spark, data_dir))
+
+
+# ---------------------------------------------------------------- prediction
+
+def predict_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation probability of each new or in-progress task, with the
+    model's held-out ROC AUC on every row."""
+    scores, auc = predict.predict_cancellation(load_db(spark, data_dir))
+    return scores.withColumn("model_auc", F.lit(float(auc)))
+
+
+def predict_close_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted hours to closing for assigned tasks, with the held-out
+    mean absolute error of the model and of a constant guess."""
+    pred, mae, base = predict.predict_close_hours(load_db(spark, data_dir))
+    return pred.withColumn("model_mae", F.lit(float(mae))).withColumn("baseline_mae", F.lit(float(base)))
+
+
+def forecast_task_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predict.forecast_task_demand(load_db(spark, data_dir), horizon=3)
+
+
+def recommend_specialists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predict.recommend_specialists(load_db(spark, data_dir))
