@@ -18,13 +18,10 @@ def _busiest_stores(tasks: DataFrame, n: int) -> DataFrame:
     """The ``n`` stores with most rows in ``tasks`` (ties by smaller id).
 
     A top-k over the per-store counts: the aggregate is partial on the map
-    side, and the ranking runs over one row per store.
+    side, and the ordered limit keeps only ``n`` rows per partition.
     """
-    from pyspark.sql import Window
-
     counts = tasks.where(F.col("store_id").isNotNull()).groupBy("store_id").count()
-    w = Window.orderBy(F.desc("count"), F.asc("store_id"))
-    return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).select("store_id")
+    return counts.orderBy(F.desc("count"), F.asc("store_id")).limit(n).select("store_id")
 
 
 def tasks_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:

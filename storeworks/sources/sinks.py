@@ -59,8 +59,18 @@ def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_dir(spark)}/storeworks/{job}/{tag}"
 
 
-def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, so later stages do
-    not recompute it and lost executors do not replay its whole lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a Parquet table below the shared checkpoint
+    folder and continue from the written table.
+
+    Later stages then neither recompute ``df`` nor replay its lineage after
+    a lost executor, and the planner sees the written size instead of an
+    estimate compounded over every earlier step (which, in iterative jobs,
+    grows with each round).
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/storeworks/tmp/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
