@@ -366,11 +366,10 @@ REPLAY_OUT = ("cmd_id long, task_id long, outcome string, reason string, status_
               "status_before string")
 
 
-def _replay_task(frame: pd.DataFrame) -> pd.DataFrame:
-    """Judge one task's commands in (at, cmd_id) order, each against the
-    task as the earlier accepted commands left it."""
-    frame = frame.sort_values(["at_us", "cmd_id"], na_position="last", kind="stable")
-    first = frame.iloc[0]
+def _replay_rows(rows) -> list[tuple]:
+    """Judge one task's commands, given in (at, cmd_id) order, each against
+    the task as the earlier accepted commands left it."""
+    first = rows[0]
     exists = bool(first["task_exists"]) if pd.notna(first["task_exists"]) else False
     status = first["task_status"] if exists else None
     store = first["task_store"]
@@ -379,11 +378,11 @@ def _replay_task(frame: pd.DataFrame) -> pd.DataFrame:
     has_dates = bool(first["task_has_dates"]) if pd.notna(first["task_has_dates"]) else False
     has_creator = bool(first["task_has_creator"]) if pd.notna(first["task_has_creator"]) else False
     out = []
-    for row in frame.itertuples(index=False):
-        kind = row.kind
+    for row in rows:
+        kind = row["kind"]
         before = status
         reason = None
-        at = row.at_us
+        at = row["at_us"]
         stale = pd.isna(at) or (pd.notna(last_logged) and at < last_logged)
         if kind not in TASK_CHANGES:
             reason = "invalid_payload"
@@ -392,42 +391,63 @@ def _replay_task(frame: pd.DataFrame) -> pd.DataFrame:
         else:
             allowed, target = TASK_CHANGES[kind]
             if kind in STORE_ROLE_KINDS:
-                actor_ok = (row.actor_role == "store_manager" and pd.notna(row.actor_store)
-                            and pd.notna(store) and row.actor_store == store)
+                actor_ok = (row["actor_role"] == "store_manager" and pd.notna(row["actor_store"])
+                            and pd.notna(store) and row["actor_store"] == store)
             else:
-                actor_ok = row.actor_role == "office_manager"
+                actor_ok = row["actor_role"] == "office_manager"
             if not actor_ok:
                 reason = "wrong_actor"
             elif status not in allowed:
                 reason = "wrong_status"
             elif stale:
                 reason = "invalid_payload"
-            elif kind == "edit" and bool(row.edit_payload_bad):
+            elif kind == "edit" and bool(row["edit_payload_bad"]):
                 reason = "invalid_payload"
             elif kind == "send" and (title_blank or pd.isna(store) or not has_dates or not has_creator):
                 reason = "invalid_payload"
-            elif kind == "assign" and not bool(row.specialist_known):
+            elif kind == "assign" and not bool(row["specialist_known"]):
                 reason = "invalid_payload"
             if reason is None:
                 if kind == "edit":
-                    title_blank = bool(row.cmd_title_blank)
+                    title_blank = bool(row["cmd_title_blank"])
                     has_dates = True
                 else:
                     status = target
                     last_logged = at
-        out.append((row.cmd_id, row.task_id, "accepted" if reason is None else "rejected", reason,
+        out.append((row["cmd_id"], row["task_id"], "accepted" if reason is None else "rejected", reason,
                     status if exists else None, before))
-    return pd.DataFrame(out, columns=["cmd_id", "task_id", "outcome", "reason", "status_after",
-                                      "status_before"])
+    return out
+
+
+def _replay_partition(batches):
+    """Rows arrive clustered by task and sorted by (at, cmd_id) within a
+    task, so one pass keeps only the current task's commands in memory; a
+    task that spans two Arrow batches is carried over."""
+    columns = ["cmd_id", "task_id", "outcome", "reason", "status_after", "status_before"]
+    pending: list[dict] = []
+    key = None
+    for pdf in batches:
+        out = []
+        for row in pdf.to_dict("records"):
+            if pending and row["_key"] != key:
+                out.extend(_replay_rows(pending))
+                pending = []
+            key = row["_key"]
+            pending.append(row)
+        if out:
+            yield pd.DataFrame(out, columns=columns)
+    if pending:
+        yield pd.DataFrame(_replay_rows(pending), columns=columns)
 
 
 def apply_task_commands(db: Db, commands: DataFrame | None = None, materialize=None):
     """Replay a mixed batch per task in (at, cmd_id) order.
 
     Creates are judged first and receive ids as in ``create_tasks``; then
-    each task's commands form one group of an ``applyInPandas`` replay, since
-    whether a command is accepted depends on all earlier accepted ones.
-    Groups hold one task's commands, which are few.  ``materialize`` (for
+    commands are hash-partitioned by task, sorted by (at, cmd_id) inside each
+    partition, and replayed in one ``mapInPandas`` pass, since whether a
+    command is accepted depends on all earlier accepted ones of its task.
+    Only one task's commands are held at a time.  ``materialize`` (for
     example a checkpoint) is applied to the judged commands, which feed the
     results, the new tasks and the new log rows.  Returns (results,
     new_tasks, new_log_rows).
@@ -465,8 +485,10 @@ def apply_task_commands(db: Db, commands: DataFrame | None = None, materialize=N
     # A null task id cannot be grouped with others; each such command is
     # judged alone under its own key.
     keyed = prepared.withColumn("_key", F.coalesce(F.col("task_id"), -F.col("cmd_id") - F.lit(1)))
-    judged = keyed.groupBy("_key").applyInPandas(
-        lambda pdf: _replay_task(pdf.drop(columns=["_key"])), REPLAY_OUT)
+    n_parts = int(db.service_tasks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    judged = (keyed.repartition(n_parts, "_key")
+              .sortWithinPartitions("_key", F.col("at_us").asc_nulls_last(), "cmd_id")
+              .mapInPandas(_replay_partition, REPLAY_OUT))
     create_results = creates.select("cmd_id", F.col("new_id").alias("task_id"), "outcome", "reason",
                                     F.when(F.col("outcome") == "accepted", F.lit("new")).alias("status_after"),
                                     F.lit(None).cast("string").alias("status_before"),
