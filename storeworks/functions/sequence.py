@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 
 
 def _order_key(c: Column, dtype: str) -> Column:
+    """A number that never decreases when the column increases."""
     if dtype.startswith("timestamp"):
         return F.unix_micros(c.cast("timestamp"))
     if dtype == "date":
         return F.unix_date(c).cast("long")
+    if dtype == "string":
+        # The first six UTF-8 bytes, right-padded, read as a base-16 number:
+        # byte order is the order Spark compares strings in.
+        head = F.rpad(F.hex(F.substring(c.cast("binary"), 1, 6)), 12, "0")
+        return F.conv(head, 16, 10).cast("double")
     return c.cast("double")
 
 

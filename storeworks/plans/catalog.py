@@ -25,17 +25,25 @@ def _busiest_stores(tasks: DataFrame, n: int) -> DataFrame:
 
 
 def tasks_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.tasks_in_progress(load_db(spark, data_dir))
+    """The office queue; the three queues are also published as views."""
+    db = load_db(spark, data_dir)
+    views.publish_views(db)
+    return views.tasks_in_progress(db)
 
 
 def tasks_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive, the library's flagship; the three queues are also
+    published as views (``v_tasks_archive`` and the others)."""
     db = load_db(spark, data_dir)
     views.publish_views(db)
     return views.tasks_archive(db)
 
 
 def recruitment_for_hr(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.recruitment_for_hr(load_db(spark, data_dir))
+    """The HR queue; the three queues are also published as views."""
+    db = load_db(spark, data_dir)
+    views.publish_views(db)
+    return views.recruitment_for_hr(db)
 
 
 def active_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
