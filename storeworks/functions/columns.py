@@ -68,16 +68,8 @@ def week_start(c: str | Column) -> Column:
     return F.date_trunc("week", col(c)).cast("date")
 
 
-def nvl_list(columns) -> Column:
-    """Comma-joined names of the given (name, missing-condition) pairs."""
-    return F.concat_ws(",", *[F.when(cond, F.lit(name)) for name, cond in columns])
-
 
 def is_blank(c: str | Column) -> Column:
     """NULL, empty or only white space."""
     return col(c).isNull() | (F.length(strip_ws(c)) == 0)
 
-
-def rtrim_length(c: str | Column) -> Column:
-    """Characters after removing trailing spaces (code points)."""
-    return F.char_length(F.rtrim(col(c)))

@@ -53,7 +53,7 @@ def store_service_clusters(db: Db, max_rounds: int = 200) -> DataFrame:
 
 
 def store_backlog_ranks(db: Db, damping: float = 0.85, tol: float = 1e-11,
-                        max_rounds: int = 300, rounds_per_write: int = 1) -> DataFrame:
+                        max_rounds: int = 300) -> DataFrame:
     """PageRank of stores in the specialist-sharing network.
 
     The edge weight w(i, j) is the number of specialists both stores share.
@@ -70,24 +70,21 @@ def store_backlog_ranks(db: Db, damping: float = 0.85, tol: float = 1e-11,
     stores = cut_lineage(stores)
     n = stores.agg(F.count(F.lit(1)).cast("double")).scalar()
     ranks = cut_lineage(stores.select("store_id", "W", "n_specs", (F.lit(1.0) / n).alias("rank")))
-    rounds = 0
-    while rounds < max_rounds:
-        # Each round reads the previous round's written ranks three times, so
-        # rounds are written out rather than chained into one growing plan.
-        for _ in range(rounds_per_write):
-            share = F.when(F.col("W") > 0, F.col("rank") / F.col("W")).otherwise(F.lit(0.0))
-            x = ranks.select("store_id", share.alias("x"))
-            per_spec = edges.join(x, "store_id").groupBy("specialist_id").agg(F.sum("x").alias("S"))
-            incoming = (edges.join(per_spec, "specialist_id").groupBy("store_id")
-                        .agg(F.sum("S").alias("in_sum")))
-            dangling = ranks.where(F.col("W") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-            ranks = (ranks.join(incoming, "store_id", "left").join(x, "store_id")
-                     .select("store_id", "W", "n_specs", F.col("rank").alias("prev_rank"),
-                             (F.lit(1 - damping) / n
-                              + F.lit(damping) * (F.coalesce("in_sum", F.lit(0.0))
-                                                  - F.col("n_specs") * F.col("x") + dangling / n))
-                             .alias("rank")))
-            rounds += 1
+    for _ in range(max_rounds):
+        share = F.when(F.col("W") > 0, F.col("rank") / F.col("W")).otherwise(F.lit(0.0))
+        x = ranks.select("store_id", share.alias("x"))
+        per_spec = edges.join(x, "store_id").groupBy("specialist_id").agg(F.sum("x").alias("S"))
+        incoming = (edges.join(per_spec, "specialist_id").groupBy("store_id")
+                    .agg(F.sum("S").alias("in_sum")))
+        dangling = ranks.where(F.col("W") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        ranks = (ranks.join(incoming, "store_id", "left").join(x, "store_id")
+                 .select("store_id", "W", "n_specs", F.col("rank").alias("prev_rank"),
+                         (F.lit(1 - damping) / n
+                          + F.lit(damping) * (F.coalesce("in_sum", F.lit(0.0))
+                                              - F.col("n_specs") * F.col("x") + dangling / n))
+                         .alias("rank")))
+        # A round reads the previous ranks three times, so chaining rounds
+        # would multiply the plan; each round is written out instead.
         ranks = cut_lineage(ranks)
         delta = ranks.agg(F.max(F.abs(F.col("rank") - F.col("prev_rank")))).first()[0]
         ranks = ranks.drop("prev_rank")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import is_blank, norm_region
 from ..functions.sequence import ordered_sequence
-from ..sources.schema import RECRUITMENT_REQUESTS, SERVICE_TASKS, TASK_STATUS_HISTORY
+from ..sources.schema import RECRUITMENT_REQUESTS, SERVICE_TASKS
 from ..sources.tables import Db
 from .ingest import fill_defaults
 
@@ -35,11 +35,8 @@ TASK_CHANGES = {
     "cancel": (("new", "in_progress"), "cancelled"),
 }
 STORE_ROLE_KINDS = ("create", "edit", "send", "cancel")
-OFFICE_ROLE_KINDS = ("assign", "close")
 EDIT_FIELDS = ["title", "description", "date_start", "date_end", "executor_requirements"]
 
-JUDGED_SCHEMA = "cmd_id bigint, task_id bigint, outcome string, reason string"
-
 
 def _first_reason(rules: list[tuple[str, Column]]) -> Column:
     expr = None

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import checkpoint_dir
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -24,7 +24,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path.rstrip("/") + "/_SUCCESS")
+    fs, p = fs_path(spark, path.rstrip("/") + "/_SUCCESS")
     return bool(fs.exists(p))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.schema import ALL_TABLES
-from ..sources.sinks import _fs_path, is_committed
+from ..sources.sinks import fs_path, is_committed
 
 END = "_end"
 
@@ -42,7 +42,7 @@ def table_stream(spark: SparkSession, data_dir: str, table: str,
 def with_punctuation(stream: DataFrame, marker_dir: str) -> DataFrame:
     """``stream`` plus the marker rows that appear in ``marker_dir``."""
     spark = stream.sparkSession
-    fs, p = _fs_path(spark, marker_dir)
+    fs, p = fs_path(spark, marker_dir)
     fs.mkdirs(p)
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in stream.schema.fields])
     markers = spark.readStream.schema(schema).parquet(f"{marker_dir}/*/part-*")
@@ -90,7 +90,7 @@ class KeyedTable:
         self.merge = merge
 
     def _versions(self, spark: SparkSession) -> list[int]:
-        fs, p = _fs_path(spark, self.path)
+        fs, p = fs_path(spark, self.path)
         if not fs.exists(p):
             return []
         out = []
