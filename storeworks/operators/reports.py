@@ -349,3 +349,33 @@ def duplicate_tasks(db: Db, bucket_days: int = 7) -> DataFrame:
                    & (F.col("b.date_start") <= F.col("a.date_end")), "inner")
             .select(F.col("a.store_id").alias("store_id"), F.col("a.task_id").alias("task_a"),
                     F.col("b.task_id").alias("task_b"), F.col("a.title_norm").alias("title_norm")))
+
+
+def specialist_scorecard(db: Db) -> DataFrame:
+    """Per specialist: tasks assigned, closed, closed by the planned end,
+    mean hours from assignment to closing, stores served and assignments
+    outside the specialist's region.  Every specialist appears, with zeros
+    when nothing was assigned."""
+    sp = db.specialists.select(F.col("id").alias("specialist_id"), "specialization_id",
+                               norm_region("region").alias("spec_region"))
+    s = db.stores.select(F.col("id").alias("store_id"), norm_region("region").alias("store_region"))
+    t = (db.service_tasks.where(F.col("assigned_specialist_id").isNotNull())
+         .select(F.col("assigned_specialist_id").alias("specialist_id"), "store_id", "status",
+                 "date_end", "assigned_at", "closed_at")
+         .join(s, "store_id", "left"))
+    closed = F.col("status") == "closed"
+    hours = hours_between("assigned_at", "closed_at")
+    per = (t.join(sp.select("specialist_id", "spec_region"), "specialist_id", "inner")
+           .groupBy("specialist_id")
+           .agg(F.count(F.lit(1)).alias("n_assigned"),
+                F.count_if(closed).alias("n_closed"),
+                F.count_if(closed & (F.to_date("closed_at") <= F.col("date_end"))).alias("n_closed_on_time"),
+                F.avg(F.when(closed & (hours >= 0), hours)).alias("mean_close_hours"),
+                F.count_distinct("store_id").alias("n_stores"),
+                F.count_if(F.col("store_region") != F.col("spec_region")).alias("n_other_region")))
+    return (sp.join(per, "specialist_id", "left")
+            .select("specialist_id", "specialization_id",
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                      for c in ("n_assigned", "n_closed", "n_closed_on_time")],
+                    "mean_close_hours",
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_stores", "n_other_region")]))

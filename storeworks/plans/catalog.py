@@ -518,3 +518,7 @@ def forecast_task_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_specialists(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict.recommend_specialists(load_db(spark, data_dir))
+
+
+def specialist_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.specialist_scorecard(load_db(spark, data_dir))

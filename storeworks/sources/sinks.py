@@ -52,10 +52,46 @@ def commit_table(df: DataFrame, path: str, partition_by=None, sort_within=None,
     return path
 
 
+RUN_TAG_KEY = "storeworks.run.tag"
+
+
+def _code_version() -> str:
+    """A digest of this package's source, so outputs of older code are
+    never taken for outputs of the current code."""
+    from pathlib import Path
+
+    root = Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for p in sorted(root.rglob("*.py")):
+        h.update(p.read_bytes())
+    return h.hexdigest()
+
+
+def _input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of the entries of an input
+    folder (one listing, not recursive)."""
+    fs, p = fs_path(spark, path)
+    if not fs.exists(p):
+        return "missing"
+    entries = sorted((st.getPath().getName(), st.getLen(), st.getModificationTime())
+                     for st in fs.listStatus(p))
+    return hashlib.sha1(repr(entries).encode()).hexdigest()
+
+
 def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable output folder for one job over given inputs, below the shared
-    checkpoint folder; reruns over the same inputs land in the same place."""
-    tag = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:12]
+    """The output folder of one job over given inputs, below the shared
+    checkpoint folder.
+
+    The folder is keyed by the job, the package code, the inputs and their
+    file listing, and the optional session setting ``storeworks.run.tag``.
+    A rerun after a failure therefore lands in the same folder and skips
+    what was committed, while changed inputs, changed code or a new tag
+    start afresh.
+    """
+    parts = [job, _code_version(), spark.conf.get(RUN_TAG_KEY, "") or ""]
+    for path in inputs:
+        parts += [path, _input_fingerprint(spark, path)]
+    tag = hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
     return f"{checkpoint_dir(spark)}/storeworks/{job}/{tag}"
 
 
