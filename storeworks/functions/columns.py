@@ -45,18 +45,56 @@ def overlaps(start: str | Column, end: str | Column,
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from start to end, rounded down (floor)."""
-    micros = F.timestamp_diff("MICROSECOND", col(start), col(end))
-    return F.floor(micros / F.lit(1_000_000)).cast("long")
+    return F.floor((ntz_micros(end) - ntz_micros(start)) / F.lit(1_000_000)).cast("long")
 
 
 def hours_between(start: str | Column, end: str | Column) -> Column:
     """Exact hours from start to end as a double."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end)).cast("double") / F.lit(3.6e9)
+    return (ntz_micros(end) - ntz_micros(start)).cast("double") / F.lit(3.6e9)
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:
     """Exact days from start to end as a double."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end)).cast("double") / F.lit(8.64e10)
+    return (ntz_micros(end) - ntz_micros(start)).cast("double") / F.lit(8.64e10)
+
+
+DAY_US = 86_400_000_000
+
+
+def ntz_micros(c: str | Column) -> Column:
+    """Microseconds since 1970 of a zone-less timestamp, read on its own
+    clock.  Built from the date and the time of day, which Spark takes from
+    zone-less values without the session zone (differences of zone-less
+    timestamps do consult it, across daylight-saving changes)."""
+    c = col(c)
+    day = F.unix_date(F.to_date(c)).cast("long") * F.lit(DAY_US)
+    clock = (F.hour(c) * 3600 + F.minute(c) * 60).cast("long") * F.lit(1_000_000)
+    frac = (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
+    return day + clock + frac
+
+
+def ntz_from_micros(m: Column) -> Column:
+    """The zone-less timestamp with the given microseconds since 1970."""
+    days = F.floor(m / F.lit(DAY_US)).cast("long")
+    rest = m - days * F.lit(DAY_US)
+    date = F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+    seconds = (F.pmod(rest, F.lit(60_000_000)).cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date),
+                                F.floor(rest / F.lit(3_600_000_000)).cast("int"),
+                                F.floor(F.pmod(rest, F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int"),
+                                seconds)
+
+
+def event_time(c: str | Column) -> Column:
+    """A zoned instant with the same epoch microseconds as the zone-less
+    timestamp, for watermarks and windows; hours stay aligned whatever the
+    session zone."""
+    return F.timestamp_micros(ntz_micros(c))
+
+
+def from_event_time(c: str | Column) -> Column:
+    """Back from ``event_time`` to the zone-less timestamp."""
+    return ntz_from_micros(F.unix_micros(col(c)))
 
 
 def month_start(c: str | Column) -> Column:

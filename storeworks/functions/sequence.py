@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .columns import ntz_micros
+
 
 def _order_key(c: Column, dtype: str) -> Column:
     """A number that never decreases when the column increases."""
     if dtype.startswith("timestamp"):
-        return F.unix_micros(c.cast("timestamp"))
+        return ntz_micros(c) if dtype == "timestamp_ntz" else F.unix_micros(c)
     if dtype == "date":
         return F.unix_date(c).cast("long")
     if dtype == "string":

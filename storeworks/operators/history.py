@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import hours_between, month_start, seconds_between
+from ..functions.columns import hours_between, month_start, ntz_micros, seconds_between
 from ..sources.tables import Db
 
 
@@ -228,7 +228,7 @@ def actor_sessions(db: Db, gap_minutes: int = 30) -> DataFrame:
     summary = summary.withColumn("_before", F.lag("_last").over(user_w))
     h = h.join(summary.select("user_id", "day", "_before"), ["user_id", "day"], "left")
     prev = F.coalesce("_prev", "_before")
-    starts = prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, F.col("changed_at")) > gap)
+    starts = prev.isNull() | ((ntz_micros("changed_at") - ntz_micros(prev)) > gap)
     h = h.withColumn("_start", F.when(starts, F.col("changed_at")))
     h = h.withColumn("_open", F.max("_start").over(slice_w.rowsBetween(Window.unboundedPreceding, 0)))
 
@@ -277,7 +277,7 @@ def late_rows(history: DataFrame, tolerance_hours: int = 24, buckets: int = 64,
     newest = F.greatest("_inner", "_earlier", *([initial_newest] if initial_newest is not None else []))
     behind = seconds_between(F.col("changed_at"), newest)
     return (h.where(F.col("changed_at").isNotNull() & newest.isNotNull()
-                    & (F.timestamp_diff("MICROSECOND", F.col("changed_at"), newest)
+                    & ((ntz_micros(newest) - ntz_micros("changed_at"))
                        > F.lit(tolerance_hours * 3_600_000_000)))
             .select(F.col("id").alias("history_id"), "task_id", "changed_at",
                     behind.alias("behind_seconds")))

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_blank, norm_region
+from ..functions.columns import is_blank, norm_region, ntz_micros
 from ..functions.sequence import ordered_sequence
 from ..sources.schema import RECRUITMENT_REQUESTS, SERVICE_TASKS
 from ..sources.tables import Db
@@ -469,9 +469,9 @@ def apply_task_commands(db: Db, commands: DataFrame | None = None, materialize=N
     prepared = (others.join(ctx, "task_id", "left").join(_actors(db), "actor_id", "left")
                 .join(sp, F.col("specialist_id") == F.col("_sp"), "left")
                 .select("cmd_id", "task_id", "kind",
-                        F.unix_micros(F.col("at").cast("timestamp")).alias("at_us"),
+                        ntz_micros("at").alias("at_us"),
                         F.col("_exists").alias("task_exists"), "task_status", "task_store",
-                        F.unix_micros(F.col("last_logged").cast("timestamp")).alias("last_logged_us"),
+                        ntz_micros("last_logged").alias("last_logged_us"),
                         is_blank("task_title").alias("task_title_blank"),
                         (F.col("task_start").isNotNull() & F.col("task_end").isNotNull()).alias("task_has_dates"),
                         F.col("task_creator").isNotNull().alias("task_has_creator"),
