@@ -68,25 +68,31 @@ def store_backlog_ranks(db: Db, damping: float = 0.85, tol: float = 1e-11,
     stores = (edges.join(degree, "specialist_id").groupBy("store_id")
               .agg(F.sum(F.col("deg") - 1).alias("W"), F.count(F.lit(1)).alias("n_specs")))
     stores = cut_lineage(stores)
-    n = stores.agg(F.count(F.lit(1)).cast("double")).scalar()
-    ranks = cut_lineage(stores.select("store_id", "W", "n_specs", (F.lit(1.0) / n).alias("rank")))
+    n = float(stores.count())
+    if n == 0:
+        return stores.select("store_id", F.lit(0.0).alias("rank"))
+    ranks = cut_lineage(stores.select("store_id", "W", "n_specs", F.lit(1.0 / n).alias("rank")))
+    # The mass of stores without edges is read back with each round's
+    # convergence check, so a round costs one write and one small aggregate.
+    dangling = ranks.where(F.col("W") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
         share = F.when(F.col("W") > 0, F.col("rank") / F.col("W")).otherwise(F.lit(0.0))
         x = ranks.select("store_id", share.alias("x"))
         per_spec = edges.join(x, "store_id").groupBy("specialist_id").agg(F.sum("x").alias("S"))
         incoming = (edges.join(per_spec, "specialist_id").groupBy("store_id")
                     .agg(F.sum("S").alias("in_sum")))
-        dangling = ranks.where(F.col("W") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         ranks = (ranks.join(incoming, "store_id", "left").join(x, "store_id")
                  .select("store_id", "W", "n_specs", F.col("rank").alias("prev_rank"),
-                         (F.lit(1 - damping) / n
+                         (F.lit((1 - damping) / n)
                           + F.lit(damping) * (F.coalesce("in_sum", F.lit(0.0))
-                                              - F.col("n_specs") * F.col("x") + dangling / n))
+                                              - F.col("n_specs") * F.col("x") + F.lit(dangling / n)))
                          .alias("rank")))
-        # A round reads the previous ranks three times, so chaining rounds
-        # would multiply the plan; each round is written out instead.
+        # A round reads the previous ranks twice, so chaining rounds would
+        # multiply the plan; each round is written out instead.
         ranks = cut_lineage(ranks)
-        delta = ranks.agg(F.max(F.abs(F.col("rank") - F.col("prev_rank")))).first()[0]
+        delta, dangling = ranks.agg(
+            F.max(F.abs(F.col("rank") - F.col("prev_rank"))),
+            F.coalesce(F.sum(F.when(F.col("W") == 0, F.col("rank"))), F.lit(0.0))).first()
         ranks = ranks.drop("prev_rank")
         if delta is None or delta < tol:
             break
