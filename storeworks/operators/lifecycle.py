@@ -1,6 +1,6 @@
 """Lifecycle changes in bulk.
 
-The source system changes one task per click.  Here each change type takes a
+A user changes one task per click.  Here each change type takes a
 table of commands and judges all of them against the tables as they were
 before the batch (a *guarded update*): join commands to their target and
 actor, test the guards in a fixed order, keep one valid command per target,

@@ -1,4 +1,4 @@
-"""Constraints of the source system as data-quality jobs.
+"""Constraints of the domain tables as data-quality jobs.
 
 Parquet cannot enforce keys, checks or foreign keys, so each rule becomes a
 job that returns its violations as rows ``(table_name, row_id, rule,

@@ -1,4 +1,4 @@
-"""The three work queues of the source system, and the list filters built on
+"""The three work queues (office, archive, HR), and the list filters built on
 them.
 
 The queues are plain joins and projections.  Filters are applied to the fact

@@ -2,8 +2,7 @@
 
 One table spec drives the declared read schema, the defaults filled into
 omitted columns and every data-quality rule (required columns, unique keys,
-enum domains, length limits and foreign keys).  The values mirror the source
-system's DDL.
+enum domains, length limits and foreign keys).
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ BOOL = T.BooleanType()
 DATE = T.DateType()
 TS = T.TimestampNTZType()
 
-# Enum domains of the source system, in declaration order.
+# Enum domains of the domain tables, in declaration order.
 USER_ROLES = ("store_manager", "office_manager", "hr_specialist")
 TASK_STATUSES = ("new", "in_progress", "completed", "closed", "cancelled")
 RECRUITMENT_STATUSES = ("new", "in_progress", "completed")
