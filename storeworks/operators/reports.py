@@ -212,14 +212,6 @@ def lead_time_values(db: Db, needs: DataFrame | None = None) -> DataFrame:
     return t.join(n, "task_id", "inner")
 
 
-def exact_percentile(values: F.Column, p: float) -> F.Column:
-    """Smallest value with at least a share ``p`` of the group at or below it
-    (nearest rank, no interpolation), from the group's sorted values."""
-    arr = F.array_sort(F.collect_list(values))
-    rank = F.greatest(F.ceil(F.size(arr) * F.lit(p)), F.lit(1)).cast("int")
-    return F.element_at(arr, rank)
-
-
 def assignment_lead_times(db: Db, needs: DataFrame | None = None) -> DataFrame:
     """Exact nearest-rank percentiles of sending-to-assignment hours per
     trade and month of sending.

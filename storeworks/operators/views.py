@@ -15,14 +15,6 @@ from pyspark.sql import functions as F
 from ..functions.columns import full_name, norm_region, overlaps
 from ..sources.tables import Db
 
-IN_PROGRESS_COLUMNS = ["id", "title", "description", "store_name", "store_region",
-                       "date_start", "date_end", "executor_requirements", "status",
-                       "created_by_name", "created_at", "sent_to_office_at"]
-
-ARCHIVE_COLUMNS = ["id", "title", "store_name", "store_region", "date_start", "date_end",
-                   "status", "specialist_name", "specialization", "assigned_at",
-                   "closed_at", "created_at"]
-
 ARCHIVE_STATUSES = ("completed", "closed")
 ACTIVE_STATUSES = ("new", "in_progress")
 OPEN_REQUEST_STATUSES = ("new", "in_progress")
