@@ -52,7 +52,7 @@ def store_service_clusters(db: Db, max_rounds: int = 200) -> DataFrame:
             .select("store_id", F.col("label").alias("cluster_id"), "cluster_size"))
 
 
-def store_backlog_ranks(db: Db, damping: float = 0.85, tol: float = 1e-11,
+def store_backlog_ranks(db: Db, damping: float = 0.85, tol: float = 1e-10,
                         max_rounds: int = 300) -> DataFrame:
     """PageRank of stores in the specialist-sharing network.
 
