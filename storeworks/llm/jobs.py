@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import lines, packing, quality, secrets, simhash
+from . import collisions, lines, mtree, packing, pieces, quality, secrets, simhash, urls
+from .vectors import usable
 
 #: A fourth of the ids never takes part in training.
 HELD_OUT = 2
@@ -14,6 +15,7 @@ SEQUENCE = 1024
 END_OF_TEXT = 2
 SHINGLE_WORDS = 4
 NEAR_BITS = 4
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +69,30 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without passages that an earlier document holds."""
     docs = table(spark, data_dir, "documents")
     return lines.drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best integer inner products for every fiftieth vector."""
+    vectors = usable(table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    steps = vectors.select("id", F.transform("v", lambda x: F.floor(x * 256).cast("double")).alias("v"))
+    found = mtree.top_products(steps, steps.where("id % 50 = 0"), k=5)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the twenty nearest vectors of every twentieth vector."""
+    vectors = usable(table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return collisions.near_vectors(vectors, vectors.where("id % 20 = 0"), k=20)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed."""
+    return urls.judge_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sampled segmentation of every document, and whether decoding it gives the text back."""
+    model = pieces.read_model()
+    docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    encoded = docs.withColumn("piece_ids", pieces.sample_pieces(F.col("text"), F.col("doc_id"), model))
+    return encoded.select("doc_id", "piece_ids", (pieces.decode_pieces(F.col("piece_ids"), model) == F.col("text")).alias("lossless"))
