@@ -82,15 +82,15 @@ class Vocabulary:
         """
         out = np.full((len(codes), self.longest), -1, np.int32)
         codes = codes.astype(np.uint64) + np.uint64(1)
-        key = np.zeros(len(codes), np.uint64)
+        at, key = np.arange(len(codes)), codes.copy()
         for n in range(self.longest):
-            key[1:] = key[:-1] * self.BASE
-            key[0] = 0
-            key += codes
-            at = np.flatnonzero(self.maybe[key >> np.uint64(64 - self.FILTER_BITS)] & (place >= n))
-            found = np.minimum(np.searchsorted(self.keys, key[at]), len(self.keys) - 1)
-            hit = self.keys[found] == key[at]
-            out[at[hit], n] = self.ids[found[hit]]
+            if n:  # one character more, where the word began early enough
+                at = at[place[at] >= n]
+                key[at] = key[at - 1] * self.BASE + codes[at]
+            likely = at[self.maybe[key[at] >> np.uint64(64 - self.FILTER_BITS)]]
+            found = np.minimum(np.searchsorted(self.keys, key[likely]), len(self.keys) - 1)
+            hit = self.keys[found] == key[likely]
+            out[likely[hit], n] = self.ids[found[hit]]
         lone = out[:, 0] < 0
         out[lone, 0] = self.size + codes[lone].astype(np.int32) - 1
         return out
@@ -100,7 +100,7 @@ class Vocabulary:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of encoded pieces, exactly."""
-        return b"".join([self.spelled[i] for i in ids]).decode("utf-8")[1:]
+        return b"".join(map(self.spelled.__getitem__, ids.tolist())).decode("utf-8")[1:]
 
 
 class Lattice:
@@ -117,21 +117,20 @@ class Lattice:
         self.place = np.arange(len(codes)) - np.repeat(starts, sizes)
         self.ends = starts + sizes - 1
         self.pieces = vocabulary.edges(codes, self.place)
-        self.share = np.empty(self.pieces.shape, np.float32)
+        self.share = np.ones(self.pieces.shape, np.float32)
         sums, back = np.zeros(len(codes), np.float32), np.arange(1, vocabulary.longest + 1)
         order = np.argsort(-sizes, kind="stable")
         starts, shorter = starts[order], np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), "left")
         for place, live in enumerate(shorter):
-            at = starts[:live] + place
-            before = sums[at[:, None] - back]
+            at, most = starts[:live] + place, min(place + 1, len(back))
+            before = sums[at[:, None] - back[:most]]
             if place < len(back):
                 before[:, place] = 0.0
-            edges = self.pieces[at]
-            scores = before + vocabulary.weights[np.minimum(edges, vocabulary.size)]
+            scores = before + vocabulary.weights[np.minimum(self.pieces[at, :most], vocabulary.size)]
             top = scores.max(axis=1)
             running = np.exp(scores - top[:, None]).cumsum(axis=1)
             sums[at] = top + np.log(running[:, -1])
-            self.share[at] = running / running[:, -1:]
+            self.share[at, :most] = running / running[:, -1:]
 
     def sample(self, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw a segmentation of each word; its pieces in a row, and their counts."""
@@ -185,7 +184,7 @@ def encode_texts(v: Vocabulary, texts: list[str], seeds: list[int]) -> list[np.n
     return [np.concatenate(x).astype(np.int32) for x in out]
 
 
-def sample_pieces(text: Column, key: Column, model: bytes, sharpness: float = 0.5, block: int = 3_000_000) -> Column:
+def sample_pieces(text: Column, key: Column, model: bytes, sharpness: float = 0.5, block: int = 1_500_000) -> Column:
     """Piece ids of a segmentation of each text, drawn by the row's key.
 
     ``sharpness`` 1 follows the pieces' frequencies; towards 0 all segmentations
