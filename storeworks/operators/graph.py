@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..sources.sinks import cut_lineage
 from ..sources.tables import Db
+from .components import connected_components
 
 
 def store_specialist_edges(db: Db) -> DataFrame:
@@ -24,36 +25,23 @@ def store_specialist_edges(db: Db) -> DataFrame:
             .distinct())
 
 
-def store_service_clusters(db: Db, max_rounds: int = 200) -> DataFrame:
+def store_service_clusters(db: Db) -> DataFrame:
     """Connected components of stores: ``cluster_id`` is the smallest store
     id in the component.
 
-    Minimum-label propagation over the bipartite edges: each round a
-    specialist takes the smallest label of its stores, and a store the
-    smallest label of its specialists.  Rounds stop when no label changes.
+    Each store is linked to the smallest store of each of its specialists,
+    which connects the same stores as all pairs would.
     """
     edges = cut_lineage(store_specialist_edges(db))
-    labels = cut_lineage(edges.select("store_id").distinct().withColumn("label", F.col("store_id")))
-    for _ in range(max_rounds):
-        spec = (edges.join(labels, "store_id").groupBy("specialist_id")
-                .agg(F.min("label").alias("label")))
-        proposed = (edges.join(spec, "specialist_id").groupBy("store_id")
-                    .agg(F.min("label").alias("proposed")))
-        updated = (labels.join(proposed, "store_id", "left")
-                   .select("store_id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("_changed")))
-        updated = cut_lineage(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label")
-            .select("store_id", F.col("label").alias("cluster_id"), "cluster_size"))
+    least = edges.groupBy("specialist_id").agg(F.min("store_id").alias("first_store"))
+    parts = connected_components(edges.join(least, "specialist_id").select("store_id", "first_store"))
+    labels = (edges.select("store_id").distinct().join(parts.withColumnRenamed("node", "store_id"), "store_id", "left")
+              .select("store_id", F.coalesce("component", "store_id").alias("cluster_id")))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("store_id", "cluster_id", "cluster_size")
 
 
-def store_backlog_ranks(db: Db, damping: float = 0.85, tol: float = 1e-10,
-                        max_rounds: int = 300) -> DataFrame:
+def store_backlog_ranks(db: Db, damping: float = 0.85, tol: float = 5e-10) -> DataFrame:
     """PageRank of stores in the specialist-sharing network.
 
     The edge weight w(i, j) is the number of specialists both stores share.
@@ -61,7 +49,8 @@ def store_backlog_ranks(db: Db, damping: float = 0.85, tol: float = 1e-10,
     the sum, over its specialists s, of S(s) minus its own share, where
     S(s) adds r(j) / W(j) over the stores of s.  Each round therefore needs
     one aggregate per specialist and one per store.  Stores without edges
-    spread their rank evenly.
+    spread their rank evenly.  Rounds end once no rank moves by more than
+    ``tol`` of the average rank.
     """
     edges = cut_lineage(store_specialist_edges(db))
     degree = edges.groupBy("specialist_id").agg(F.count(F.lit(1)).alias("deg"))
@@ -75,7 +64,7 @@ def store_backlog_ranks(db: Db, damping: float = 0.85, tol: float = 1e-10,
     # The mass of stores without edges is read back with each round's
     # convergence check, so a round costs one write and one small aggregate.
     dangling = ranks.where(F.col("W") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_rounds):
+    while True:
         share = F.when(F.col("W") > 0, F.col("rank") / F.col("W")).otherwise(F.lit(0.0))
         x = ranks.select("store_id", share.alias("x"))
         per_spec = edges.join(x, "store_id").groupBy("specialist_id").agg(F.sum("x").alias("S"))
@@ -94,6 +83,6 @@ def store_backlog_ranks(db: Db, damping: float = 0.85, tol: float = 1e-10,
             F.max(F.abs(F.col("rank") - F.col("prev_rank"))),
             F.coalesce(F.sum(F.when(F.col("W") == 0, F.col("rank"))), F.lit(0.0))).first()
         ranks = ranks.drop("prev_rank")
-        if delta is None or delta < tol:
+        if delta is None or delta < tol / n:
             break
     return ranks.select("store_id", "rank")

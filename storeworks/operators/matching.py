@@ -51,7 +51,7 @@ def match_candidates(db: Db, needs: DataFrame | None = None,
     else:
         keys = ["specialization_id"]
     return (tasks.join(specs.drop(*[c for c in ["region"] if c not in keys]), keys, "inner")
-            .select("task_id", "specialist_id").distinct())
+            .select("task_id", "specialist_id"))
 
 
 def _group_counts(db: Db, keys: list[str]) -> DataFrame:

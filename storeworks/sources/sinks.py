@@ -68,14 +68,15 @@ def _code_version() -> str:
 
 
 def _input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Names, sizes and modification times of the entries of an input
-    folder (one listing, not recursive)."""
+    """Names, sizes and modification times of all files below an input folder."""
     fs, p = fs_path(spark, path)
     if not fs.exists(p):
         return "missing"
-    entries = sorted((st.getPath().getName(), st.getLen(), st.getModificationTime())
-                     for st in fs.listStatus(p))
-    return hashlib.sha1(repr(entries).encode()).hexdigest()
+    files, entries = fs.listFiles(p, True), []
+    while files.hasNext():
+        st = files.next()
+        entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return hashlib.sha1(repr(sorted(entries)).encode()).hexdigest()
 
 
 def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:
