@@ -18,8 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..sources.sinks import cut_lineage
-from .components import connected_components
 from .rows import row_key
 
 BITS = 64
