@@ -92,7 +92,5 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled segmentation of every document, and whether decoding it gives the text back."""
-    model = pieces.read_model()
-    docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = docs.withColumn("piece_ids", pieces.sample_pieces(F.col("text"), F.col("doc_id"), model))
-    return encoded.select("doc_id", "piece_ids", (pieces.decode_pieces(F.col("piece_ids"), model) == F.col("text")).alias("lossless"))
+    checked = pieces.checked_pieces(F.col("text"), F.col("doc_id"), pieces.read_model())
+    return table(spark, data_dir, "documents").select("doc_id", checked.alias("checked")).select("doc_id", "checked.*")

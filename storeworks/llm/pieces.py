@@ -184,7 +184,21 @@ def encode_texts(v: Vocabulary, texts: list[str], seeds: list[int]) -> list[np.n
     return [np.concatenate(x).astype(np.int32) for x in out]
 
 
-def sample_pieces(text: Column, key: Column, model: bytes, sharpness: float = 0.5, block: int = 1_500_000) -> Column:
+def encode_blocks(v: Vocabulary, batches: Iterator[tuple[pd.Series, pd.Series]],
+                  block: int) -> Iterator[tuple[list[str], list[np.ndarray]]]:
+    """Texts and their sampled piece ids, in blocks of about ``block`` characters."""
+    for texts, seeds in batches:
+        texts, at = texts.fillna("").tolist(), 0
+        while at < len(texts):
+            end, size = at, 0
+            while end < len(texts) and (end == at or size + len(texts[end]) <= block):
+                size += len(texts[end])
+                end += 1
+            yield texts[at:end], encode_texts(v, texts[at:end], seeds.iloc[at:end].tolist())
+            at = end
+
+
+def sample_pieces(text: Column, key: Column, model: bytes, sharpness: float = 0.5, block: int = 1_000_000) -> Column:
     """Piece ids of a segmentation of each text, drawn by the row's key.
 
     ``sharpness`` 1 follows the pieces' frequencies; towards 0 all segmentations
@@ -193,17 +207,20 @@ def sample_pieces(text: Column, key: Column, model: bytes, sharpness: float = 0.
     """
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        vocabulary = Vocabulary(model, sharpness)
-        for texts, seeds in batches:
-            texts, out, at = texts.fillna("").tolist(), [], 0
-            while at < len(texts):
-                end, size = at, 0
-                while end < len(texts) and (end == at or size + len(texts[end]) <= block):
-                    size += len(texts[end])
-                    end += 1
-                out += encode_texts(vocabulary, texts[at:end], seeds.iloc[at:end].tolist())
-                at = end
-            yield pd.Series(out)
+        for _, ids in encode_blocks(Vocabulary(model, sharpness), batches, block):
+            yield pd.Series(ids)
+
+    return encode(text, F.xxhash64(key))
+
+
+def checked_pieces(text: Column, key: Column, model: bytes, sharpness: float = 0.5, block: int = 1_000_000) -> Column:
+    """``piece_ids`` as from ``sample_pieces``, and ``lossless``: whether decoding
+    them gives the text back.  Both in one pass, so texts go to Python once."""
+    @F.pandas_udf("piece_ids array<int>, lossless boolean")
+    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        v = Vocabulary(model, sharpness)
+        for texts, ids in encode_blocks(v, batches, block):
+            yield pd.DataFrame({"piece_ids": ids, "lossless": [v.decode(x) == t for x, t in zip(ids, texts, strict=True)]})
 
     return encode(text, F.xxhash64(key))
 
