@@ -85,6 +85,13 @@ def ntz_from_micros(m: Column) -> Column:
                                 seconds)
 
 
+def clock_text(c: str | Column) -> Column:
+    """A zone-less timestamp as text with all six digits of its fraction, as
+    its own clock shows it (``date_format`` goes through the session zone)."""
+    text = col(c).cast("string")
+    return F.rpad(F.when(F.contains(text, F.lit(".")), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
+
+
 def event_time(c: str | Column) -> Column:
     """A zoned instant with the same epoch microseconds as the zone-less
     timestamp, for watermarks and windows; hours stay aligned whatever the

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import hours_between, month_start, ntz_micros, seconds_between
+from ..functions.columns import clock_text, hours_between, month_start, ntz_micros, seconds_between
 from ..sources.tables import Db
 
 
@@ -119,7 +119,6 @@ def log_milestones(history: DataFrame) -> DataFrame:
 
 def reconcile_history(db: Db) -> DataFrame:
     """Tasks whose stored status or milestone times disagree with the log."""
-    fmt = "yyyy-MM-dd HH:mm:ss.SSSSSS"
     m = log_milestones(db.task_status_history)
     t = db.service_tasks.select(F.col("id").alias("task_id"), "status", "sent_to_office_at",
                                 "assigned_at", "closed_at", "cancelled_at")
@@ -127,7 +126,7 @@ def reconcile_history(db: Db) -> DataFrame:
     fields = ["status", "sent_to_office_at", "assigned_at", "closed_at", "cancelled_at"]
 
     def text(c, f):
-        return F.col(c) if f == "status" else F.date_format(F.col(c), fmt)
+        return F.col(c) if f == "status" else clock_text(c)
 
     pairs = F.array(*[
         F.when(~F.col(f).eqNullSafe(F.col(f"h_{f}")),
@@ -174,9 +173,9 @@ def process_variants(db: Db) -> DataFrame:
     paths = (log.groupBy("task_id")
              .agg(F.array_sort(F.collect_list(F.struct("changed_at", "id", "new_status"))).alias("_p"))
              .select(F.concat_ws(">", F.transform("_p", lambda x: x["new_status"])).alias("variant")))
-    total = log.select(F.count_distinct("task_id")).scalar()
-    return (paths.groupBy("variant").agg(F.count(F.lit(1)).alias("n_tasks"))
-            .withColumn("share", F.col("n_tasks").cast("double") / total.cast("double")))
+    counts = paths.groupBy("variant").agg(F.count(F.lit(1)).alias("n_tasks"))
+    total = db.task_status_history.where(F.col("changed_at").isNotNull()).select(F.count_distinct("task_id")).scalar()
+    return counts.withColumn("share", F.col("n_tasks").cast("double") / total.cast("double"))
 
 
 def transition_counts(db: Db) -> DataFrame:

@@ -11,7 +11,7 @@ except ``match_candidates`` whose output is the list of pairs itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import norm_region
@@ -118,3 +118,48 @@ def best_assignment(db: Db, needs: DataFrame | None = None) -> DataFrame:
     t = number_within_groups(tasks, keys, "task_id", name="slot")
     s = number_within_groups(specs, keys, "specialist_id", name="slot")
     return t.join(s, [*keys, "slot"], "inner").select("task_id", "specialist_id")
+
+
+def _weeks(start: str, end: str) -> Column:
+    """The weeks a span of days touches, each with a bit set per day."""
+    first, last = F.unix_date(start), F.unix_date(end)
+
+    def week(w):
+        low, high = F.greatest(first - w * 7, F.lit(0)), F.least(last - w * 7, F.lit(6))
+        return F.struct(w.alias("week"), (F.pow(2, high + 1) - F.pow(2, low)).cast("int").alias("days"))
+
+    return F.transform(F.sequence(F.floor(first / 7), F.floor(last / 7)), week)
+
+
+def replacement_specialists(db: Db, as_of="2026-07-01", needs: DataFrame | None = None) -> DataFrame:
+    """Who could take over assigned work that its specialist can no longer do.
+
+    Work is at risk if its specialist is ``missing``, ``not_active`` or the
+    ``contract_ends`` before the work does.  A replacement fits trade and region,
+    has a contract for all of the dates and no other work on any of them.  Busy
+    days are kept as one bit mask per specialist and week, so bookings are never
+    paired.  Work without a replacement has one row with null.
+    """
+    needs = needs if needs is not None else db.task_needs
+    booked = (db.service_tasks.where("status = 'completed' AND assigned_specialist_id IS NOT NULL AND date_end >= date_start")
+              .select(F.col("id").alias("task_id"), F.col("assigned_specialist_id").alias("specialist_id"), "store_id", "date_start", "date_end"))
+    staff = db.specialists.select(F.col("id").alias("specialist_id"), F.lit(True).alias("known"), "contract_status", "contract_end")
+    reason = (F.when(F.col("known").isNull(), "missing")
+              .when(~F.col("contract_status").eqNullSafe(F.lit("active")), "not_active")
+              .when(F.col("contract_end") < F.col("date_end"), "contract_ends"))
+    risky = (booked.where(F.col("date_end") >= F.lit(str(as_of)).cast("date")).join(staff, "specialist_id", "left")
+             .withColumn("reason", reason).where("reason IS NOT NULL"))
+    places = db.stores.select(F.col("id").alias("store_id"), norm_region("region").alias("region"))
+    wanted = (risky.join(needs.select("task_id", "specialization_id").distinct(), "task_id").join(places, "store_id")
+              .select("task_id", "specialization_id", "region", "date_start", "date_end"))
+    terms = db.specialists.select(F.col("id").alias("specialist_id"), F.col("contract_start").alias("from"), F.col("contract_end").alias("to"))
+    offers = (wanted.join(eligible_specialists(db).join(terms, "specialist_id"), ["specialization_id", "region"])
+              .where("coalesce(from <= date_start, true) AND coalesce(to >= date_end, true)")
+              .select("task_id", F.col("specialist_id").alias("replacement_id"), "date_start", "date_end"))
+    busy = (booked.select(F.col("specialist_id").alias("replacement_id"), F.explode(_weeks("date_start", "date_end")).alias("w"))
+            .groupBy("replacement_id", "w.week").agg(F.bit_or("w.days").alias("busy")))
+    taken = (offers.select("task_id", "replacement_id", F.explode(_weeks("date_start", "date_end")).alias("w"))
+             .select("task_id", "replacement_id", "w.*").join(busy, ["replacement_id", "week"])
+             .where(F.col("days").bitwiseAND(F.col("busy")) != 0).select("task_id", "replacement_id"))
+    free = offers.select("task_id", "replacement_id").join(taken, ["task_id", "replacement_id"], "left_anti")
+    return risky.join(free, "task_id", "left").select("task_id", "specialist_id", "reason", "replacement_id")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import hours_between, days_between, month_start, norm_region, strip_ws, week_start
+from ..functions.columns import DAY_US, hours_between, days_between, month_start, norm_region, ntz_micros, strip_ws, week_start
 from ..sources.tables import Db
 from .views import ACTIVE_STATUSES, ARCHIVE_STATUSES
 
@@ -227,6 +227,32 @@ def assignment_lead_times(db: Db, needs: DataFrame | None = None) -> DataFrame:
                  F.max("hours").alias("max_hours")))
 
 
+def assignment_wait_curve(db: Db, as_of="2026-07-01 00:00:00") -> DataFrame:
+    """Per trade and whole days since sending: the share of tasks that still
+    lack a specialist, by the Kaplan-Meier estimate.
+
+    Cancelled and still open tasks count as waiting for as long as they were
+    seen to wait.  The windows run over one row per trade and day.
+    """
+    now = F.lit(str(as_of)).cast("timestamp_ntz")
+
+    def known(c):
+        return F.when(F.col(c) <= now, F.col(c))
+
+    trades = db.task_needs.select("task_id", "specialization_id").distinct()
+    waits = (db.service_tasks.where(F.col("sent_to_office_at") <= now)
+             .select(F.col("id").alias("task_id"), known("assigned_at").isNotNull().alias("assigned"),
+                     (ntz_micros(F.coalesce(known("assigned_at"), known("cancelled_at"), now)) - ntz_micros("sent_to_office_at")).alias("micros"))
+             .where("micros >= 0").join(trades, "task_id"))
+    per_day = (waits.groupBy("specialization_id", F.floor(F.col("micros") / DAY_US).cast("int").alias("days"))
+               .agg(F.count("*").alias("n"), F.count_if("assigned").alias("n_assigned")))
+    by_trade = Window.partitionBy("specialization_id")
+    return (per_day.withColumn("n_waiting", F.sum("n").over(by_trade.orderBy(F.desc("days"))))
+            .where("n_assigned > 0")
+            .select("specialization_id", "days", "n_waiting", "n_assigned",
+                    F.product(1 - F.col("n_assigned") / F.col("n_waiting")).over(by_trade.orderBy("days")).alias("share_waiting")))
+
+
 def top_backlog_stores(db: Db, k: int = 10) -> DataFrame:
     """Per region, the ``k`` stores with most active tasks."""
     t = (db.service_tasks.where(F.col("status").isin(*ACTIVE_STATUSES))

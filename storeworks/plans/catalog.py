@@ -5,12 +5,15 @@ lazy DataFrame.  These are the entry points a scheduler or a notebook calls.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import (approx, graph, history, ingest, lifecycle, matching, quality, reports,
-                         predict, similarity, views)
+                         predict, similarity, upkeep, views)
 from ..sources import sinks
+from ..sources.schema import DOMAIN_TABLES, SERVICE_TASKS, TASK_STATUS_HISTORY
 from ..sources.tables import load_db
 
 
@@ -185,6 +188,22 @@ def workload(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.workload(load_db(spark, data_dir), by="specialist")
 
 
+def workload_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.workload(load_db(spark, data_dir), by="store")
+
+
+def workload_by_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.workload(load_db(spark, data_dir), by="trade")
+
+
+def assignment_wait_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.assignment_wait_curve(load_db(spark, data_dir), as_of="2026-07-01 00:00:00")
+
+
+def replacement_specialists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.replacement_specialists(load_db(spark, data_dir), as_of="2026-07-01")
+
+
 def recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.recurrence(load_db(spark, data_dir), min_tasks=2)
 
@@ -305,8 +324,6 @@ def validate_task_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_clustered_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the clustered layouts and returns the tasks read back."""
-    from ..sources.schema import SERVICE_TASKS
-
     db = load_db(spark, data_dir)
     folder = sinks.run_folder(spark, "write_clustered_tasks", data_dir)
     paths = ingest.write_clustered(db, folder)
@@ -337,6 +354,71 @@ def purge_cancelled_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(outcomes_path).select("task_id", "outcome", "n_log_rows", "n_blockers")
 
 
+def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserts the delivered task batches: accepted tasks go to a folder of
+    appended rows that is read together with the stored table, rejected
+    batches to another with their reasons.  Returns one row per delivery."""
+    db = load_db(spark, data_dir)
+    folder = sinks.run_folder(spark, "append_rows", data_dir)
+    judged = spark.read.parquet(sinks.commit_table(upkeep.judge_task_batches(db, db.task_batches), f"{folder}/judged"))
+    sinks.commit_table(judged.where("accepted").select(*SERVICE_TASKS.column_names), f"{folder}/service_tasks_appended")
+    sinks.commit_table(judged.where("NOT accepted").drop("id"), f"{folder}/rejected")
+    return judged.select("row_id", "batch_id", "accepted", "reasons", F.col("id").alias("task_id"),
+                         *[F.when(F.col("accepted"), F.col(c)).alias(c) for c in ("status", "created_at", "updated_at")])
+
+
+def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deletes listed tasks with their log, batch by batch, into new versions
+    of both tables; fails if a log row of a deleted task remains."""
+    db = load_db(spark, data_dir)
+    folder = sinks.run_folder(spark, "delete_cascade", data_dir)
+    outcomes = spark.read.parquet(sinks.commit_table(upkeep.judge_deletions(db, db.task_deletions), f"{folder}/outcomes"))
+    deleted = outcomes.where("outcome = 'deleted'").select("task_id")
+    tasks, log = upkeep.without_tasks(db, deleted)
+    sinks.commit_table(tasks, f"{folder}/service_tasks")
+    written = sinks.commit_table(log, f"{folder}/task_status_history")
+    if not spark.read.parquet(written).join(deleted, "task_id", "left_semi").isEmpty():
+        raise RuntimeError(f"log rows of deleted tasks remain in {written}")
+    return outcomes
+
+
+def repair_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the task table repaired from the status log, and every change."""
+    folder = sinks.run_folder(spark, "repair_tasks", data_dir)
+    repaired, changes = upkeep.repair_tasks(load_db(spark, data_dir))
+    sinks.commit_table(repaired.drop("changed_fields"), f"{folder}/service_tasks")
+    sinks.commit_table(changes, f"{folder}/changes")
+    return repaired.select(F.col("id").alias("task_id"), "status", *upkeep.MILESTONES, "changed_fields")
+
+
+def standardize_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes stores, specialists and requests with one spelling per region."""
+    db = load_db(spark, data_dir)
+    folder = sinks.run_folder(spark, "standardize_regions", data_dir)
+    regions = spark.read.parquet(sinks.commit_table(upkeep.standard_regions(db), f"{folder}/regions"))
+    for name in upkeep.REGION_TABLES:
+        sinks.commit_table(upkeep.with_standard_regions(db.table(name), regions), f"{folder}/{name}")
+    return regions
+
+
+def validate_batch_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks every domain table as an incoming batch; writes accepted rows,
+    and bad rows with their reasons to a quarantine folder."""
+    db = load_db(spark, data_dir)
+    folder = sinks.run_folder(spark, "validate_batch_all_tables", data_dir)
+    broken = spark.read.parquet(sinks.commit_table(upkeep.broken_rules(db), f"{folder}/broken_rules"))
+    verdicts = []
+    for name, spec in DOMAIN_TABLES.items():
+        rows = spark.read.parquet(sinks.commit_table(upkeep.judged_rows(db, name, broken), f"{folder}/judged/{name}"))
+        good = F.size("reasons") == 0
+        sinks.commit_table(rows.where(good).drop("reasons"), f"{folder}/accepted/{name}")
+        sinks.commit_table(rows.where(~good), f"{folder}/quarantine/{name}")
+        all_good = rows.agg(F.coalesce(F.every(good), F.lit(True))).scalar()
+        verdicts.append(rows.select(F.lit(name).alias("table_name"), F.col(spec.key).alias("row_id"), "reasons",
+                                    good.alias("accepted_quarantine"), all_good.alias("accepted_strict")))
+    return reduce(DataFrame.unionByName, verdicts)
+
+
 # ------------------------------------------------------------------ lifecycle
 
 def _commit_task_change(spark, data_dir, job, results, new_tasks, new_log=None):
@@ -347,7 +429,7 @@ def _commit_task_change(spark, data_dir, job, results, new_tasks, new_log=None):
     sinks.commit_table(results.where(F.col("outcome") == "rejected"), f"{folder}/rejected")
     sinks.commit_table(new_tasks, f"{folder}/service_tasks", partition_by=["status"])
     if new_log is not None:
-        sinks.commit_table(new_log, f"{folder}/task_status_history_appended")
+        sinks.commit_table(new_log.select(*TASK_STATUS_HISTORY.column_names), f"{folder}/task_status_history_appended")
     return spark.read.parquet(path).select(*results.columns)
 
 
@@ -388,12 +470,14 @@ def cancel_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows for the accepted create, send, assign, close and cancel
-    commands, appended as a new file set beside the stored log."""
+    commands, written in the log's own columns; ``load_appended`` reads them
+    together with the stored log, whose rows are never rewritten."""
     db = load_db(spark, data_dir)
     rows = lifecycle.append_history(db, lifecycle.judge_all_kinds(db))
     folder = sinks.run_folder(spark, "append_history", data_dir)
-    path = sinks.commit_table(rows, f"{folder}/task_status_history_appended")
-    return spark.read.parquet(path).select(*lifecycle.HISTORY_COLUMNS)
+    results = spark.read.parquet(sinks.commit_table(rows, f"{folder}/results"))
+    sinks.commit_table(results.select(*TASK_STATUS_HISTORY.column_names), f"{folder}/task_status_history_appended")
+    return results.select(*lifecycle.HISTORY_COLUMNS)
 
 
 def open_requests(spark: SparkSession, data_dir: str) -> DataFrame:

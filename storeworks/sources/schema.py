@@ -193,7 +193,28 @@ SPECIALIST_INTAKE = TableSpec(
     unique=("intake_id",), key="intake_id",
 )
 
+TASK_BATCHES = TableSpec(
+    name="task_batches",
+    columns=(("row_id", LONG), ("batch_id", LONG), ("loaded_at", TS), ("column_list", T.ArrayType(STR)),
+             *(c for c in SERVICE_TASKS.columns if c[0] != "id")),
+    unique=("row_id",), key="row_id",
+)
+
+TASK_DELETIONS = TableSpec(
+    name="task_deletions",
+    columns=(("deletion_id", LONG), ("batch_id", LONG), ("task_id", LONG)),
+    unique=("deletion_id",), key="deletion_id",
+)
+
+LIVE_FEED = TableSpec(
+    name="live_feed",
+    columns=(("delivery_id", LONG), ("arrived_at", TS), ("history_id", LONG), ("request_id", LONG),
+             ("task_id", LONG), ("old_status", STR), ("new_status", STR), ("occurred_at", TS)),
+    unique=("delivery_id",), key="delivery_id",
+)
+
 ALL_TABLES: dict[str, TableSpec] = {
     **DOMAIN_TABLES,
-    **{s.name: s for s in (TASK_NEEDS, TASK_COMMANDS, REQUEST_COMMANDS, SPECIALIST_INTAKE)},
+    **{s.name: s for s in (TASK_NEEDS, TASK_COMMANDS, REQUEST_COMMANDS, SPECIALIST_INTAKE,
+                              TASK_BATCHES, TASK_DELETIONS, LIVE_FEED)},
 }

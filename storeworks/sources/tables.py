@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .schema import ALL_TABLES, TableSpec
+from .schema import ALL_TABLES, DOMAIN_TABLES, TableSpec
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -25,6 +25,11 @@ def load_table(spark: SparkSession, table: str | TableSpec, path: str) -> DataFr
     return spark.read.schema(spec.schema).parquet(path)
 
 
+def load_appended(spark: SparkSession, table: str, path: str, *appended: str) -> DataFrame:
+    """One scan over a stored table and the folders of rows appended to it."""
+    return spark.read.schema(ALL_TABLES[table].schema).parquet(path, *appended)
+
+
 @dataclass
 class Db:
     """The domain tables plus the job inputs, as lazy DataFrames."""
@@ -40,6 +45,9 @@ class Db:
     task_commands: DataFrame | None = None
     request_commands: DataFrame | None = None
     specialist_intake: DataFrame | None = None
+    task_batches: DataFrame | None = None
+    task_deletions: DataFrame | None = None
+    live_feed: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -59,11 +67,9 @@ def load_db(spark: SparkSession, data_dir: str) -> Db:
         try:
             frames[name] = load_table(spark, spec, table_path(data_dir, name))
         except AnalysisException:
-            if name in ("task_needs", "task_commands", "request_commands",
-                        "specialist_intake"):
-                frames[name] = None
-            else:
+            if name in DOMAIN_TABLES:
                 raise
+            frames[name] = None
     return Db(**frames)
 
 
