@@ -14,7 +14,7 @@ from ..operators import (approx, graph, history, ingest, lifecycle, matching, qu
                          predict, similarity, upkeep, views)
 from ..sources import sinks
 from ..sources.schema import DOMAIN_TABLES, SERVICE_TASKS, TASK_STATUS_HISTORY
-from ..sources.tables import load_db
+from ..sources.tables import load_db, table_path
 
 
 def _busiest_stores(tasks: DataFrame, n: int) -> DataFrame:
@@ -509,17 +509,29 @@ def apply_task_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ streaming
 
 def _stream_dir(spark, job, data_dir):
+    """For streams that close their windows at the end of the input: changed
+    input is read afresh as a whole, so no late row is lost."""
     return sinks.run_folder(spark, job, data_dir)
 
 
+def _lasting_dir(spark, job, data_dir, *tables):
+    """For streams that go on where they stopped when new files arrive."""
+    return sinks.stream_folder(spark, job, *[table_path(data_dir, t) for t in tables])
+
+
+def stream_notifications_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..streaming import jobs
+    return jobs.run_late_notifications(spark, data_dir, _lasting_dir(spark, "stream_notifications_late", data_dir, "live_feed"))
+
+
 def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..streaming import jobs
-    return jobs.run_notifications(spark, data_dir, _stream_dir(spark, "stream_notifications", data_dir))
+    return jobs.run_notifications(spark, data_dir, _lasting_dir(spark, "stream_notifications", data_dir, "task_status_history", "recruitment_requests"))
 
 
 def stream_task_state(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..streaming import jobs
-    return jobs.run_task_state(spark, data_dir, _stream_dir(spark, "stream_task_state", data_dir))
+    return jobs.run_task_state(spark, data_dir, _lasting_dir(spark, "stream_task_state", data_dir, "task_status_history"))
 
 
 def stream_hourly_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -536,12 +548,12 @@ def stream_unassigned_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_history(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..streaming import jobs
-    return jobs.run_dedup_history(spark, data_dir, _stream_dir(spark, "stream_dedup_history", data_dir))
+    return jobs.run_dedup_history(spark, data_dir, _lasting_dir(spark, "stream_dedup_history", data_dir, "task_status_history"))
 
 
 def stream_request_board(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..streaming import jobs
-    return jobs.run_request_board(spark, data_dir, _stream_dir(spark, "stream_request_board", data_dir))
+    return jobs.run_request_board(spark, data_dir, _lasting_dir(spark, "stream_request_board", data_dir, "recruitment_requests"))
 
 
 def stream_actor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -551,7 +563,7 @@ def stream_actor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..streaming import jobs
-    return jobs.run_late_rows(spark, data_dir, _stream_dir(spark, "stream_late_rows", data_dir))
+    return jobs.run_late_rows(spark, data_dir, _lasting_dir(spark, "stream_late_rows", data_dir, "task_status_history"))
 
 
 # ------------------------------------------------------ sketches and graphs

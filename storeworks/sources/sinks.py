@@ -67,16 +67,16 @@ def _code_version() -> str:
     return h.hexdigest()
 
 
-def _input_fingerprint(spark: SparkSession, path: str) -> str:
+def _input_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Names, sizes and modification times of all files below an input folder."""
     fs, p = fs_path(spark, path)
     if not fs.exists(p):
-        return "missing"
+        return []
     files, entries = fs.listFiles(p, True), []
     while files.hasNext():
         st = files.next()
         entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return hashlib.sha1(repr(sorted(entries)).encode()).hexdigest()
+    return sorted(entries)
 
 
 def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:
@@ -91,11 +91,35 @@ def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     parts = [job, _code_version(), spark.conf.get(RUN_TAG_KEY, "") or ""]
     for path in inputs:
-        parts += [path, _input_fingerprint(spark, path)]
+        parts += [path, repr(_input_files(spark, path))]
     tag = hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
     return f"{checkpoint_dir(spark)}/storeworks/{job}/{tag}"
 
 
+def stream_folder(spark: SparkSession, job: str, *inputs: str) -> str:
+    """The lasting checkpoint and sink folder of a stream over growing inputs.
+
+    The stream goes on from its checkpoint for as long as all files it was
+    given before are still there unchanged, whatever files are new.  If one has
+    changed or gone, the input is another table and a new stream starts.
+    """
+    name = hashlib.sha1("|".join([spark.conf.get(RUN_TAG_KEY, "") or "", *inputs]).encode()).hexdigest()[:16]
+    base = f"{checkpoint_dir(spark)}/storeworks/streams/{job}/{name}"
+    now = {x for path in inputs for x in _input_files(spark, path)}
+    fs, p = fs_path(spark, base)
+    folder, seen = f"{base}/{hashlib.sha1(repr(sorted(now)).encode()).hexdigest()[:16]}", set()
+    for status in fs.listStatus(p) if fs.exists(p) else []:
+        earlier = status.getPath().toString()
+        if is_committed(spark, f"{earlier}/inputs"):
+            files = {tuple(r) for r in spark.read.parquet(f"{earlier}/inputs").collect()}
+            if files <= now and len(files) > len(seen):
+                folder, seen = earlier, files
+    if now - seen:
+        (spark.createDataFrame(sorted(now - seen), "path string, size long, changed long").coalesce(1)
+         .write.mode("append").parquet(f"{folder}/inputs"))
+    return folder
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table below the shared checkpoint
     folder and continue from the written table.

@@ -7,6 +7,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from storeworks.plans import catalog
 from storeworks.sql import reference_sql
 from storeworks.streaming import jobs
 
@@ -60,3 +61,24 @@ def test_incremental_run_with_restart_matches_batch(spark, name, run, punctuated
     # A second restart with no new input changes nothing.
     again = run(spark, data, out, files_per_batch=1)
     assert again.count() == result.count()
+
+
+@pytest.mark.parametrize("job,table,order", [("stream_notifications_late", "live_feed", [("arrived_at", "ascending"), ("delivery_id", "ascending")]),
+                                             ("stream_notifications", "task_status_history", [("id", "ascending")])])
+def test_stream_goes_on_when_files_arrive_and_restarts_when_they_change(spark, job, table, order):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], SOURCE)
+    data = tempfile.mkdtemp(prefix="stream-case-")
+    _stage(src, data, upto=0)
+    rows = pq.read_table(os.path.join(src, f"{table}.parquet")).sort_by(order)
+    folder, half = os.path.join(data, f"{table}.parquet"), rows.num_rows // 2
+    os.makedirs(folder, exist_ok=True)
+    pq.write_table(rows.slice(0, half), os.path.join(folder, "part-000.parquet"))
+    first = getattr(catalog, job)(spark, data)
+    before = first.count()
+    paths = set(first.inputFiles())
+    pq.write_table(rows.slice(half), os.path.join(folder, "part-001.parquet"))
+    both = getattr(catalog, job)(spark, data)
+    assert before < both.count() and paths < set(both.inputFiles())
+    assert_same(both, src, reference_sql()[job])
+    pq.write_table(rows.slice(0, 0), os.path.join(folder, "part-001.parquet"))
+    assert getattr(catalog, job)(spark, data).count() == before
