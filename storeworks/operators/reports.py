@@ -1,8 +1,8 @@
 """Reports over tasks, specialists and recruitment requests.
 
 All are grouped aggregates with partial (map-side) aggregation; joins are to
-dimensions.  Where a report needs per-day detail (utilisation) the tasks are
-exploded into their days, which is bounded by the planned length of work.
+dimensions.  Where a report needs per-day detail (utilisation) a task keeps its
+days of a month as bits of one number.
 """
 
 from __future__ import annotations
@@ -86,38 +86,40 @@ def _booked_tasks(db: Db) -> DataFrame:
                     "date_start", "date_end"))
 
 
-def _task_days(tasks: DataFrame) -> DataFrame:
-    """One row per task and planned day; bounded by the length of the work."""
-    return tasks.select("*", F.explode(F.sequence("date_start", "date_end")).alias("day"))
-
-
 def double_bookings(db: Db) -> DataFrame:
     """Pairs of a specialist's assigned tasks whose planned days overlap.
 
-    Rather than pairing all tasks of a specialist, each task is expanded to
-    its days and tasks meet on (specialist, day); only tasks that truly
-    share a day are paired, and the shared-day count is the overlap.
+    Each task is listed once per week its dates touch and tasks meet on
+    (specialist, week), in the first week both touch, so tasks far apart in
+    time are never paired.
     """
-    days = _task_days(_booked_tasks(db)).select("specialist_id", "day", "task_id")
-    a = days.alias("a")
-    b = days.alias("b")
-    shared = (a.join(b, (F.col("a.specialist_id") == F.col("b.specialist_id"))
-                     & (F.col("a.day") == F.col("b.day"))
-                     & (F.col("a.task_id") < F.col("b.task_id")), "inner")
-              .groupBy(F.col("a.specialist_id").alias("specialist_id"),
-                       F.col("a.task_id").alias("task_a"), F.col("b.task_id").alias("task_b"))
-              .agg(F.count(F.lit(1)).cast("int").alias("overlap_days")))
-    return shared
+    def week(day):
+        return F.floor(F.unix_date(day) / 7)
+
+    t = _booked_tasks(db).withColumn("week", F.explode(F.sequence(week("date_start"), week("date_end"))))
+    a, b = t.alias("a"), t.alias("b")
+    start, end = F.greatest("a.date_start", "b.date_start"), F.least("a.date_end", "b.date_end")
+    return (a.join(b, (F.col("a.specialist_id") == F.col("b.specialist_id")) & (F.col("a.week") == F.col("b.week"))
+                   & (F.col("a.task_id") < F.col("b.task_id")) & (start <= end) & (F.col("a.week") == week(start)))
+            .select("a.specialist_id", F.col("a.task_id").alias("task_a"), F.col("b.task_id").alias("task_b"),
+                    (F.datediff(end, start) + 1).cast("int").alias("overlap_days")))
 
 
 def specialist_utilization(db: Db) -> DataFrame:
     """Per specialist and month: tasks touching the month, distinct busy days
-    and booked days (overlaps counted twice)."""
-    days = _task_days(_booked_tasks(db)).withColumn("month", month_start("day"))
-    return (days.groupBy("specialist_id", "month")
-            .agg(F.count_distinct("task_id").alias("n_tasks"),
-                 F.count_distinct("day").cast("int").alias("busy_days"),
-                 F.count(F.lit(1)).alias("booked_days")))
+    and booked days (overlaps counted twice).
+
+    A task is one row per month with a bit set for each of its days, so busy
+    days are a bitwise or, combined before the shuffle.
+    """
+    months = F.sequence(month_start("date_start"), month_start("date_end"), F.expr("INTERVAL 1 MONTH"))
+    first = F.dayofmonth(F.greatest("date_start", "month"))
+    last = F.dayofmonth(F.least("date_end", F.last_day("month")))
+    return (_booked_tasks(db).withColumn("month", F.explode(months))
+            .select("specialist_id", "month", (F.pow(2, last) - F.pow(2, first - 1)).cast("long").alias("days"))
+            .groupBy("specialist_id", "month")
+            .agg(F.count("*").alias("n_tasks"), F.bit_count(F.bit_or("days")).cast("int").alias("busy_days"),
+                 F.sum(F.bit_count("days")).cast("long").alias("booked_days")))
 
 
 # ------------------------------------------------------------------- workload
