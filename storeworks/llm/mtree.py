@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from ..sources.sinks import cut_lineage
 from .vectors import best, in_blocks, matrix, ranked, usable
 
-#: Distances are rounded; a bound rules a vector out only beyond this share.
-SLACK = 1e-9
+#: Squared distances are rounded, in proportion to the number of coordinates, and
+#: their roots near zero much more so; a bound rules a vector out only beyond this.
+SLACK = 4 * np.sqrt(np.finfo(float).eps)
 
 
 def lifted(x: np.ndarray, largest: float) -> np.ndarray:
@@ -74,14 +75,15 @@ def search_pages(q: np.ndarray, own: int, k: int, largest: float, pages: list[tu
     to_route = np.sqrt(((routes - point) ** 2).sum(axis=1))
     least = to_route - radii
     base = q @ q + largest * largest
-    slack = SLACK * np.sqrt(base) + 1e-12
+    slack = SLACK * np.sqrt(len(point) * base)
     ids, scores, kth = np.empty(0, np.int64), np.empty(0), np.inf
     for i in np.argsort(least, kind="stable"):
         if least[i] > kth + slack:
             break
         names, members, parent = pages[i]
         open_ = (np.abs(to_route[i] - parent) <= kth + slack) & (names != own)
-        ids, scores = np.append(ids, names[open_]), np.append(scores, members[open_] @ q)
+        # Summed row by row: a matrix product may round equal vectors differently.
+        ids, scores = np.append(ids, names[open_]), np.append(scores, (members[open_] * q).sum(axis=1))
         top = best(ids, scores, k)
         ids, scores = ids[top], scores[top]
         if len(ids) == k:
