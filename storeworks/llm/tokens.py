@@ -11,6 +11,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: How the rank file's vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Not in the rank file, but one token of the vocabulary wherever a text holds it.
+SPECIAL = {"<|endoftext|>": 50256}
+
 
 def read_ranks(folder: str | None = None) -> bytes:
     """The rank file's content, read once by the caller and shipped to tasks.
@@ -22,16 +25,16 @@ def read_ranks(folder: str | None = None) -> bytes:
 
 
 class Encoder:
-    """Encodes texts to token ids; special token strings are ordinary text."""
+    """Encodes texts to token ids; a special token's string becomes that token."""
 
     def __init__(self, ranks: bytes):
         import tiktoken
 
         pairs = (line.split() for line in ranks.splitlines() if line)
         self._bpe = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT, special_tokens={},
+            "ranks", pat_str=SPLIT, special_tokens=SPECIAL,
             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
     def encode(self, text: str) -> np.ndarray:
         """Unsigned 32-bit ids of one text."""
-        return self._bpe.encode_to_numpy(text, disallowed_special=())
+        return self._bpe.encode_to_numpy(text, allowed_special="all")
