@@ -87,8 +87,9 @@ def solve_configurations(counts: dict[int, int], capacity: int, learning_rate: f
     The dual price of a token is the same in every length when sequences can be
     filled; on top, long pieces earn up to ``spread`` more while little of their
     length is covered, and that weight decays exponentially with coverage.  Each
-    step covers half of the scarcest length in the best-priced configuration.
-    It ends when no configuration of what is left fills a sequence.
+    step covers half of the scarcest length in the best-priced configuration, or
+    all of it if little is left and that configuration does not fill a sequence.
+    It ends when less than one piece of every length is left.
     """
     lengths = np.array(sorted(counts))
     need = np.array([counts[x] for x in lengths], float)
@@ -97,10 +98,10 @@ def solve_configurations(counts: dict[int, int], capacity: int, learning_rate: f
     while len(live := np.flatnonzero(left >= 1)):
         size = lengths[live]
         picked = live[_best_configuration(size, size * (1 + spread * weight[live] * size / capacity), capacity)]
-        if lengths[picked].sum() < capacity:
-            break
         kinds, times = np.unique(picked, return_counts=True)
-        amount = (left[kinds] / times).min() / 2
+        amount = (left[kinds] / times).min()
+        if lengths[picked].sum() == capacity or (left[kinds] > need[kinds] / 8).all():
+            amount /= 2
         left[kinds] -= amount * times
         weight[kinds] *= np.exp(-learning_rate * amount * times / need[kinds])
         config = tuple(lengths[picked].tolist())
