@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import collisions, lines, mtree, packing, pieces, quality, secrets, simhash, urls
+from . import codes, collisions, lines, mixing, mtree, packing, phrases, pieces, quality, secrets, simhash, urls
+from ..sources.sinks import cut_lineage
 from .vectors import usable
 
 #: A fourth of the ids never takes part in training.
@@ -17,6 +20,9 @@ SHINGLE_WORDS = 4
 NEAR_BITS = 4
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
+#: Of the sources in order, each weighs as much as the one at its place here, over and over.
+SOURCE_WEIGHTS = (5, 2, 1)
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -94,3 +100,33 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled segmentation of every document, and whether decoding it gives the text back."""
     checked = pieces.checked_pieces(F.col("text"), F.col("doc_id"), pieces.read_model())
     return table(spark, data_dir, "documents").select("doc_id", checked.alias("checked")).select("doc_id", "checked.*")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's code of eight codebook entries, and what it loses."""
+    rows = table(spark, data_dir, "embeddings").select(F.struct("vec_id", "label").alias("key"), "embedding")
+    whole = cut_lineage(usable(rows, "key", "embedding").select("id", F.transform("v", lambda x: F.floor(x * 4096)).alias("v")))
+    codebooks = codes.fit_codebooks(whole)
+    coded = cut_lineage(codes.encode(whole, codebooks).select("id.vec_id", "id.label", "code", "error"))
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digits = F.array_join(F.transform("code", lambda i: F.lpad(F.lower(F.hex(i)), 2, "0")), "")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", digits.alias("code"), "error", "label_error",
+        F.lit(sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a weighted mix of all sources takes."""
+    docs = mixing.measured(table(spark, data_dir, "documents"))
+    sizes = dict(docs.groupBy("source").agg(F.sum("size")).collect())
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    targets = mixing.source_targets(sizes, {s: SOURCE_WEIGHTS[i % len(SOURCE_WEIGHTS)] for i, s in enumerate(order)})
+    taken = mixing.mix_sources(docs, targets).groupBy("row").agg(F.sum("words").alias("taken"))
+    sources = spark.createDataFrame([(s, sizes[s], float(targets[s])) for s in order], "same string, source_size long, target double")
+    return (docs.join(taken, "row", "left").join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("same")))
+            .select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
