@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..sources.sinks import cut_lineage
+from .rows import send_short_batches
 
 #: Signs that end a piece, and white space inside one.
 BREAKS, SPACES = b".,;:!?\x0a\x0b\x0c\x0d", b" \t"
 UPPER, LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 PLAIN = bytes.maketrans(UPPER + BREAKS + SPACES, LOWER + b"." * len(BREAKS) + b" " * len(SPACES))
 #: Bytes of text handled at once; bits that number a bitmap's places.
-SLICE, BITS = 1 << 20, 26
+SLICE, BITS = 1 << 19, 26
 #: Scores of phrases that always occur together, and the width of a bar in their histogram.
 TOP_SCORE, BAR = 1_000_000, 500
 LONGEST = 4
@@ -179,6 +180,7 @@ def collocations(docs: DataFrame, top: int = 2000, at_least: int = 30, absorbed:
     ``und``; null and empty texts hold no words.  Only A-Z is lower-cased.
     """
     texts = docs.where(F.col(text_col).isNotNull()).select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text"))
+    send_short_batches(docs.sparkSession)
     everything = count_phrases(texts, 1)
     words = everything.where(F.col("f") >= at_least)
     frequent = bitmap(words)
