@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import row_key
+from .rows import row_key, send_short_batches
 
 LINES = 3
 #: A power of two.
@@ -108,6 +108,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     position; a later one that overlaps the first in its own document covers
     only what lies beyond it.
     """
+    send_short_batches(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     groups = 1 + size // GROUP
     kind = docs.schema[id_col].dataType.simpleString()
