@@ -21,6 +21,9 @@ fixed size, passes through the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,19 +57,37 @@ BINS, PER_BIN = 800, 20.0
 #: Character classes; signs that join words count as lower-case letters.
 CLASSES = {"0": "abcdefghijklmnopqrstuvwxyz+/_=-", "1": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "2": "0123456789"}
 SPAN = "struct<start:int,stop:int,kind:int,value:string>"
+#: Items of a long array that are handled together.
+RUN = 64
 
 
-def _located(hits: Column, gaps: Column, kind: int) -> Column:
-    """Matches and the lengths of the text between them as an array of spans."""
-    start = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<{SPAN}>").alias("out"))
+def _followed(items: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Results of ``step`` for the items in order, as an array of ``kind``.
 
+    ``step`` takes where the last item ended and an item, and returns where that
+    one ends and its result.  Results are gathered in runs of RUN, as adding to a
+    long array copies it.  ``items`` must be a plain column.
+    """
     def add(seen: Column, x: Column) -> Column:
-        stop = seen.end + x.gap + F.length(x.hit)
-        span = F.struct((seen.end + x.gap).alias("start"), stop.alias("stop"), F.lit(kind).alias("kind"), x.hit.alias("value"))
-        return F.struct(stop.alias("end"), F.concat(seen.out, F.array(span)).alias("out"))
+        end, out = step(seen.end, x)
+        return F.struct(end.alias("end"), F.concat(seen.out, F.array(out)).alias("out"))
+
+    def add_run(seen: Column, run: Column) -> Column:
+        inner = F.aggregate(run, F.struct(seen.end.alias("end"), F.array().cast(f"array<{kind}>").alias("out")), add)
+        return F.get(F.transform(F.array(inner), lambda x: F.struct(x.end.alias("end"), F.concat(seen.out, F.array(x.out)).alias("out"))), F.lit(0))
+
+    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / RUN).cast("int")), lambda k: F.slice(items, k * RUN + 1, RUN))
+    start = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+    return F.when(F.size(items) > 0, F.aggregate(runs, start, add_run, lambda seen: F.flatten(seen.out))).otherwise(F.array().cast(f"array<{kind}>"))
+
+
+def _located(pairs: Column, kind: int) -> Column:
+    """Spans of matches, given with the lengths of the text before them."""
+    def step(end: Column, x: Column) -> tuple[Column, Column]:
+        stop = end + x.gap + F.length(x.hit)
+        return stop, F.struct((end + x.gap).alias("start"), stop.alias("stop"), F.lit(kind).alias("kind"), x.hit.alias("value"))
 
-    pairs = F.zip_with(hits, F.slice(gaps, 1, F.size(hits)), lambda hit, gap: F.struct(hit.alias("hit"), gap.alias("gap")))
-    return F.when(F.size(hits) > 0, F.aggregate(pairs, start, add, lambda seen: seen.out)).otherwise(start.out)
+    return _followed(pairs, SPAN, step)
 
 
 def _score(tokens: Column) -> Column:
@@ -103,34 +124,59 @@ def _score(tokens: Column) -> Column:
         readable_chi = e.size / n * (e.equal * n * (n - 1) + n) - n
         chi_sd = 2 * e.size / n * F.sqrt(n * (n - 1) / 2 * e.equal + n * (n - 1) * (n - 2) * e.equal * e.equal / 2)
         runs = (t.changes - (n - 1) * e.change) / F.sqrt((n - 1) * e.change * (1 - e.change))
-        serial = F.when(t.spread > 1e-9, F.greatest(F.lit(-0.99), F.least(F.lit(0.99), t.together / t.spread))).otherwise(0.99)
-        z = ((readable_chi - chi) / chi_sd + runs + (F.atanh(e.alike) - F.atanh(serial)) * F.sqrt(n - 3)) / 3
-        # Upper tail of the normal distribution, by a rational approximation.
-        k = 1 / (1 + 0.2316419 * F.abs(z))
-        tail = F.exp(-z * z / 2) * k * (0.1274148 + k * (-0.1422484 + k * (0.7107069 + k * (-0.7265760 + k * 0.5307027))))
-        p = F.greatest(F.lit(1e-300), F.when(z > 0, tail).otherwise(1 - tail))
-        band = sum((n >= lower).cast("int") for lower in BANDS[1:])
+        serial = F.greatest(F.lit(-0.99), F.least(F.lit(0.99), t.together / t.spread))
+        # Tokens of a single class say nothing about runs and correlation of classes.
+        classes = F.when(t.spread > 1e-9, (runs + (F.atanh(e.alike) - F.atanh(serial)) * F.sqrt(n - 3)))
+        return t.withField("chi", (readable_chi - chi) / chi_sd).withField("classed", classes)
+
+    def normal(t: Column) -> Column:
+        return t.withField("z", F.coalesce((t.chi + t.classed) / 3, t.chi))
+
+    def tail(t: Column) -> Column:
+        """Upper tail of the normal distribution, by a rational approximation."""
+        k = F.transform(F.array(1 / (1 + 0.2316419 * F.abs(t.z))),
+                        lambda k: k * (0.1274148 + k * (-0.1422484 + k * (0.7107069 + k * (-0.7265760 + k * 0.5307027)))))
+        return t.withField("tail", F.exp(-t.z * t.z / 2) * F.get(k, F.lit(0)))
+
+    def binned(t: Column) -> Column:
+        p = F.greatest(F.lit(1e-300), F.when(t.z > 0, t.tail).otherwise(1 - t.tail))
+        band = sum((t.n >= lower).cast("int") for lower in BANDS[1:])
         return F.struct(t.start.alias("start"), t.stop.alias("stop"), band.alias("band"),
                         F.least(F.lit(BINS - 1), F.floor(-PER_BIN * F.ln(p)).cast("int")).alias("bin"))
 
-    return F.transform(F.transform(F.transform(tokens, counted), neighbours), combined)
+    return reduce(F.transform, (counted, neighbours, combined, normal, tail, binned), tokens)
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    """The same rows, each column computed once.
+
+    Spark merges projections, and would work out a column anew for every
+    element of an array that is compared with it; it never merges a generator.
+    """
+    return rows.select(F.explode(F.array(F.struct("*"))).alias("r")).select("r.*")
 
 
 def _scan(docs: DataFrame, text_col: str, *carried: Column) -> DataFrame:
     """The carried columns with ``known`` spans and scored ``tokens`` per row."""
     keep = [f"c{i}" for i in range(len(carried))]
-    found = docs.select(*(c.alias(k) for c, k in zip(carried, keep, strict=True)),
-                        F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(
-        *keep, "text", *(F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(f"hits{i}") for i, p in enumerate(PATTERNS)))
-    gaps = found.select(*keep, *(f"hits{i}" for i in range(4)), *(
-        F.when(F.size(f"hits{i}") > 0, F.transform(F.split("text", p, -1), lambda x: F.length(x))).alias(f"gaps{i}")
-        for i, p in enumerate(PATTERNS)))
-    spans = [_located(F.col(f"hits{i}"), F.col(f"gaps{i}"), i) for i in range(4)]
+    found = _once(docs.select(*(c.alias(k) for c, k in zip(carried, keep, strict=True)),
+                              F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(
+        *keep, "text", *(F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(f"hits{i}") for i, p in enumerate(PATTERNS))))
+    pairs = _once(found.select(*keep, *(F.when(F.size(f"hits{i}") > 0, F.zip_with(
+        f"hits{i}", F.slice(F.transform(F.split("text", p, -1), lambda x: F.length(x)), 1, F.size(f"hits{i}")),
+        lambda hit, gap: F.struct(hit.alias("hit"), gap.alias("gap")))).alias(f"pairs{i}") for i, p in enumerate(PATTERNS))))
+    spans = [_located(F.col(f"pairs{i}"), i) for i in range(4)]
     assigned = F.filter(spans[0], lambda s: F.length(F.regexp_extract(s.value, ASSIGN, 2)) >= ASSIGNED_LENGTH)
     known = F.transform(F.concat(assigned, spans[1], spans[2]), lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.stop.alias("stop")))
-    return (gaps.select(*keep, F.array_sort(known).alias("known"), spans[3].alias("tokens"))
-            .select(*keep, "known", F.filter("tokens", lambda t: ~F.exists("known", lambda s: (s.start < t.stop) & (t.start < s.stop))).alias("tokens"))
-            .select(*keep, "known", _score(F.col("tokens")).alias("tokens")))
+    located = _once(pairs.select(*keep, F.array_sort(known).alias("known"), spans[3].alias("tokens")))
+    runs = F.transform(F.sequence(F.lit(0), F.floor(F.size("known") / RUN).cast("int")), lambda k: F.slice("known", k * RUN + 1, RUN))
+    ranges = F.transform(runs, lambda r: F.struct(F.array_min(r.start).alias("start"), F.array_max(r.stop).alias("stop"), r.alias("spans")))
+
+    def overlaps(s: Column, t: Column) -> Column:
+        return (s.start < t.stop) & (t.start < s.stop)
+
+    free = F.filter("tokens", lambda t: ~F.exists("ranges", lambda r: F.coalesce(overlaps(r, t), F.lit(False)) & F.exists(r.spans, lambda s: overlaps(s, t))))
+    return _once(_once(located.select("*", ranges.alias("ranges"))).select(*keep, "known", _score(free).alias("tokens")))
 
 
 def _cuts(scanned: DataFrame, false_share: float) -> list[int]:
@@ -177,14 +223,13 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET
     included, stay as they are.
     """
     cuts = _cuts(_scan(docs, text_col), false_share)
-    found = _scan(docs, text_col, F.struct("*")).select(F.col("c0").alias("row"), _all_spans(cuts).alias("spans"))
+    found = _once(_scan(docs, text_col, F.struct("*")).select(F.col("c0").alias("row"), _all_spans(cuts).alias("spans")))
     text = F.col("row").getField(text_col)
-    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("out"))
 
-    def add(seen: Column, s: Column) -> Column:
-        gap = F.when(s.start >= seen.end, F.concat(F.substring(text, seen.end + 1, s.start - seen.end), F.lit(mark))).otherwise("")
-        return F.struct(F.greatest(seen.end, s.stop).alias("end"), F.concat(seen.out, gap).alias("out"))
+    def step(end: Column, s: Column) -> tuple[Column, Column]:
+        before = F.when(s.start >= end, F.concat(F.substring(text, end + 1, s.start - end), F.lit(mark))).otherwise("")
+        return F.greatest(end, s.stop), before
 
-    clean = F.aggregate("spans", start, add, lambda seen: F.concat(seen.out, F.substring(text, seen.end + 1, F.length(text))))
+    clean = F.concat(F.array_join(_followed(F.col("spans"), "string", step), ""), F.substring(text, F.array_max("spans.stop") + 1, F.length(text)))
     return found.select(F.col("row").withField(f"`{text_col}`", F.when(F.size("spans") > 0, clean).otherwise(text))
                         .alias("row")).select("row.*")
