@@ -58,11 +58,18 @@ def bad_payload(title: Column, start: Column, end: Column) -> Column:
             | start.isNull() | end.isNull() | (end < start))
 
 
-def task_context(db: Db) -> DataFrame:
-    """Tasks with the time of their latest dated log row (``last_logged``)."""
-    last = (db.task_status_history.where(F.col("changed_at").isNotNull())
+def task_context(db: Db, commands: DataFrame) -> DataFrame:
+    """The commanded tasks with the time of their latest dated log row
+    (``last_logged``).
+
+    Commands concern few of all tasks, so tasks and log are cut down to the
+    ``task_id`` values of ``commands`` before anything is grouped or joined.
+    """
+    asked = commands.select("task_id").distinct()
+    last = (db.task_status_history.where(F.col("changed_at").isNotNull()).join(asked, "task_id", "left_semi")
             .groupBy("task_id").agg(F.max("changed_at").alias("last_logged")))
-    t = db.service_tasks.select(
+    known = db.service_tasks.join(asked.select(F.col("task_id").alias("id")), "id", "left_semi")
+    t = known.select(
         F.col("id").alias("task_id"), F.lit(True).alias("_exists"),
         F.col("status").alias("task_status"), F.col("store_id").alias("task_store"),
         F.col("title").alias("task_title"), F.col("date_start").alias("task_start"),
@@ -83,7 +90,7 @@ def judge_task_commands(db: Db, kind: str, commands: DataFrame | None = None) ->
     """
     cmds = (commands if commands is not None else db.task_commands).where(F.col("kind") == kind)
     allowed, _ = TASK_CHANGES[kind]
-    j = cmds.join(task_context(db), "task_id", "left").join(_actors(db), "actor_id", "left")
+    j = cmds.join(task_context(db, cmds), "task_id", "left").join(_actors(db), "actor_id", "left")
     if kind == "assign":
         sp = db.specialists.select(F.col("id").alias("_sp"))
         j = j.join(sp, F.col("specialist_id") == F.col("_sp"), "left")
@@ -145,35 +152,6 @@ def apply_task_change(db: Db, kind: str, judged: DataFrame) -> DataFrame:
                       if c in sets else F.col(c) for c, dtype in SERVICE_TASKS.columns])
 
 
-def _result(judged: DataFrame) -> DataFrame:
-    return judged.select("cmd_id", "task_id", "outcome", "reason")
-
-
-def edit_tasks(db: Db, commands: DataFrame | None = None):
-    j = judge_task_commands(db, "edit", commands)
-    return _result(j), apply_task_change(db, "edit", j)
-
-
-def send_tasks(db: Db, commands: DataFrame | None = None):
-    j = judge_task_commands(db, "send", commands)
-    return _result(j), apply_task_change(db, "send", j)
-
-
-def assign_specialists(db: Db, commands: DataFrame | None = None):
-    j = judge_task_commands(db, "assign", commands)
-    return _result(j), apply_task_change(db, "assign", j)
-
-
-def close_tasks(db: Db, commands: DataFrame | None = None):
-    j = judge_task_commands(db, "close", commands)
-    return _result(j), apply_task_change(db, "close", j)
-
-
-def cancel_tasks(db: Db, commands: DataFrame | None = None):
-    j = judge_task_commands(db, "cancel", commands)
-    return _result(j), apply_task_change(db, "cancel", j)
-
-
 def judge_creates(db: Db, commands: DataFrame | None = None) -> DataFrame:
     """Create commands with outcome, reason and, when accepted, new task ids
     above the largest task id in (at, cmd_id) order."""
@@ -197,7 +175,7 @@ def judge_creates(db: Db, commands: DataFrame | None = None) -> DataFrame:
 
 
 def create_tasks(db: Db, commands: DataFrame | None = None):
-    """Returns (results, new_tasks, new_log)."""
+    """Returns (results, the new task rows, the new log rows)."""
     j = judge_creates(db, commands)
     accepted = F.col("outcome") == "accepted"
     results = j.select("cmd_id", "outcome", "reason",
@@ -209,9 +187,7 @@ def create_tasks(db: Db, commands: DataFrame | None = None):
         F.col("new_id").alias("id"), *EDIT_FIELDS, F.col("actor_store").alias("store_id"),
         F.lit("new").alias("status"), F.col("actor_id").alias("created_by"),
         F.col("at").alias("created_at"), F.col("at").alias("updated_at")), SERVICE_TASKS)
-    new_tasks = db.service_tasks.unionByName(rows)
-    log = append_history(db, {"create": j})
-    return results, new_tasks, log
+    return results, rows, append_history(db, {"create": j})
 
 
 HISTORY_COLUMNS = ["id", "cmd_id", "task_id", "old_status", "new_status", "changed_by", "comment",
@@ -292,7 +268,7 @@ def judge_open_requests(db: Db, commands: DataFrame | None = None) -> DataFrame:
 
 
 def open_requests(db: Db, commands: DataFrame | None = None):
-    """Returns (results, new_requests)."""
+    """Returns (results, the new request rows)."""
     j = judge_open_requests(db, commands)
     results = j.select("cmd_id", "task_id", "outcome", "reason",
                        F.col("request_id_new").alias("request_id"))
@@ -303,7 +279,7 @@ def open_requests(db: Db, commands: DataFrame | None = None):
             F.lit("new").alias("status"), F.col("actor_id").alias("created_by"),
             F.col("at").alias("created_at")),
         RECRUITMENT_REQUESTS)
-    return results, db.recruitment_requests.unionByName(rows)
+    return results, rows
 
 
 def advance_requests(db: Db, commands: DataFrame | None = None):
@@ -463,8 +439,8 @@ def apply_task_commands(db: Db, commands: DataFrame | None = None, materialize=N
         F.lit(None).cast("long").alias("id"), "task_id", F.lit(None).cast("string").alias("old_status"),
         F.lit(None).cast("string").alias("new_status"), F.lit(None).cast("long").alias("changed_by"),
         F.lit(None).cast("string").alias("comment"), "changed_at"))
-    ctx = task_context(ctx_db)
     others = cmds.where(~F.col("kind").eqNullSafe(F.lit("create")))
+    ctx = task_context(ctx_db, others)
     sp = db.specialists.select(F.col("id").alias("_sp"))
     prepared = (others.join(ctx, "task_id", "left").join(_actors(db), "actor_id", "left")
                 .join(sp, F.col("specialist_id") == F.col("_sp"), "left")

@@ -139,3 +139,14 @@ def judged_rows(db: Db, table: str, broken: DataFrame) -> DataFrame:
     own = broken.where(F.col("table_name") == table).select("row_id", "reasons")
     return (db.table(table).distinct().join(own, F.col(spec.key).eqNullSafe(F.col("row_id")), "left")
             .select(*spec.column_names, F.coalesce("reasons", F.array().cast("array<string>")).alias("reasons")))
+
+
+def task_overview(db: Db) -> DataFrame:
+    """Every task with how many log rows and requests it has; exact repeats of
+    a log row count once."""
+    log = db.task_status_history.distinct().groupBy("task_id").agg(F.count("*").alias("n_log_rows"))
+    requests = db.recruitment_requests.groupBy("task_id").agg(
+        F.count("*").alias("n_requests"), F.count_if(F.col("status").isin("new", "in_progress")).alias("n_open_requests"))
+    counted = db.service_tasks.withColumnRenamed("id", "task_id").join(log, "task_id", "left").join(requests, "task_id", "left")
+    return counted.select("task_id", "title", "store_id", "date_start", "date_end", "status", "assigned_specialist_id", "created_at", "updated_at",
+                          *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_log_rows", "n_requests", "n_open_requests")])

@@ -14,7 +14,7 @@ from ..operators import (approx, graph, history, ingest, lifecycle, matching, qu
                          predict, similarity, upkeep, views)
 from ..sources import sinks
 from ..sources.schema import DOMAIN_TABLES, SERVICE_TASKS, TASK_STATUS_HISTORY
-from ..sources.tables import load_db, table_path
+from ..sources.tables import load_db, load_stored, table_path
 
 
 def _busiest_stores(tasks: DataFrame, n: int) -> DataFrame:
@@ -355,13 +355,13 @@ def purge_cancelled_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inserts the delivered task batches: accepted tasks go to a folder of
-    appended rows that is read together with the stored table, rejected
-    batches to another with their reasons.  Returns one row per delivery."""
+    """Appends the accepted tasks of the delivered batches to the stored task
+    table and writes rejected batches with their reasons.  Returns one row per
+    delivery."""
     db = load_db(spark, data_dir)
     folder = sinks.run_folder(spark, "append_rows", data_dir)
     judged = spark.read.parquet(sinks.commit_table(upkeep.judge_task_batches(db, db.task_batches), f"{folder}/judged"))
-    sinks.commit_table(judged.where("accepted").select(*SERVICE_TASKS.column_names), f"{folder}/service_tasks_appended")
+    sinks.append_run(db.service_tasks, judged.where("accepted").select(*SERVICE_TASKS.column_names), f"{folder}/service_tasks", "batches")
     sinks.commit_table(judged.where("NOT accepted").drop("id"), f"{folder}/rejected")
     return judged.select("row_id", "batch_id", "accepted", "reasons", F.col("id").alias("task_id"),
                          *[F.when(F.col("accepted"), F.col(c)).alias(c) for c in ("status", "created_at", "updated_at")])
@@ -421,31 +421,36 @@ def validate_batch_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ lifecycle
 
-def _commit_task_change(spark, data_dir, job, results, new_tasks, new_log=None):
-    """Write the results, the new task version and the appended log rows,
-    each once, and return the results read back."""
-    folder = sinks.run_folder(spark, job, data_dir)
+def _commit_results(spark, folder, results):
+    """Write the verdicts, and the rejected commands on their own."""
     path = sinks.commit_table(results, f"{folder}/results")
     sinks.commit_table(results.where(F.col("outcome") == "rejected"), f"{folder}/rejected")
-    sinks.commit_table(new_tasks, f"{folder}/service_tasks", partition_by=["status"])
-    if new_log is not None:
-        sinks.commit_table(new_log.select(*TASK_STATUS_HISTORY.column_names), f"{folder}/task_status_history_appended")
     return spark.read.parquet(path).select(*results.columns)
 
 
+def _append_log(db, folder, new_log):
+    sinks.append_run(db.task_status_history, new_log.select(*TASK_STATUS_HISTORY.column_names), f"{folder}/task_status_history", "commands")
+
+
 def create_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appends the new tasks and their log rows to the stored tables."""
     db = load_db(spark, data_dir)
     results, new_tasks, new_log = lifecycle.create_tasks(db)
-    return _commit_task_change(spark, data_dir, "create_tasks", results, new_tasks, new_log)
+    folder = sinks.run_folder(spark, "create_tasks", data_dir)
+    sinks.append_run(db.service_tasks, new_tasks, f"{folder}/service_tasks", "commands")
+    _append_log(db, folder, new_log)
+    return _commit_results(spark, folder, results)
 
 
 def _single_kind(spark, data_dir, kind, job):
+    """Writes a new version of the task table and appends to the stored log."""
     db = load_db(spark, data_dir)
     judged = lifecycle.judge_task_commands(db, kind)
-    results = judged.select("cmd_id", "task_id", "outcome", "reason")
-    new_tasks = lifecycle.apply_task_change(db, kind, judged)
-    new_log = None if kind == "edit" else lifecycle.append_history(db, {kind: judged})
-    return _commit_task_change(spark, data_dir, job, results, new_tasks, new_log)
+    folder = sinks.run_folder(spark, job, data_dir)
+    sinks.commit_table(lifecycle.apply_task_change(db, kind, judged), f"{folder}/service_tasks", partition_by=["status"])
+    if kind != "edit":
+        _append_log(db, folder, lifecycle.append_history(db, {kind: judged}))
+    return _commit_results(spark, folder, judged.select("cmd_id", "task_id", "outcome", "reason"))
 
 
 def edit_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,24 +474,23 @@ def cancel_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log rows for the accepted create, send, assign, close and cancel
-    commands, written in the log's own columns; ``load_appended`` reads them
-    together with the stored log, whose rows are never rewritten."""
+    """Appends log rows for the accepted create, send, assign, close and cancel
+    commands to the stored log, whose earlier rows are never rewritten."""
     db = load_db(spark, data_dir)
     rows = lifecycle.append_history(db, lifecycle.judge_all_kinds(db))
     folder = sinks.run_folder(spark, "append_history", data_dir)
     results = spark.read.parquet(sinks.commit_table(rows, f"{folder}/results"))
-    sinks.commit_table(results.select(*TASK_STATUS_HISTORY.column_names), f"{folder}/task_status_history_appended")
+    _append_log(db, folder, results)
     return results.select(*lifecycle.HISTORY_COLUMNS)
 
 
 def open_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appends the new requests to the stored table."""
     db = load_db(spark, data_dir)
     results, new_requests = lifecycle.open_requests(db)
     folder = sinks.run_folder(spark, "open_requests", data_dir)
-    path = sinks.commit_table(results, f"{folder}/results")
-    sinks.commit_table(new_requests, f"{folder}/recruitment_requests", partition_by=["status"])
-    return spark.read.parquet(path).select(*results.columns)
+    sinks.append_run(db.recruitment_requests, new_requests, f"{folder}/recruitment_requests", "commands")
+    return _commit_results(spark, folder, results)
 
 
 def advance_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -503,7 +507,59 @@ def apply_task_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     the appended log rows and the rejected commands once per input."""
     db = load_db(spark, data_dir)
     results, new_tasks, new_log = lifecycle.apply_task_commands(db, materialize=sinks.cut_lineage)
-    return _commit_task_change(spark, data_dir, "apply_task_commands", results, new_tasks, new_log)
+    folder = sinks.run_folder(spark, "apply_task_commands", data_dir)
+    sinks.commit_table(new_tasks, f"{folder}/service_tasks", partition_by=["status"])
+    _append_log(db, folder, new_log)
+    return _commit_results(spark, folder, results)
+
+
+def update_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applies everything received since the last snapshot, step by step.
+
+    New specialists, task batches, task commands, request commands and
+    deletions each see the tables as the steps before left them.  Every step is
+    written before the next, so a rerun after a stop goes on where it stopped.
+    Four stored tables hold received and new rows, new ones in a partition of
+    their own; ``rejected`` holds what was refused, with reasons.  Returns the
+    stored tasks with their log rows and requests counted.
+    """
+    db = received = load_db(spark, data_dir)
+    folder = sinks.run_folder(spark, "update_database", data_dir)
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(sinks.commit_table(rows, f"{folder}/{name}"))
+
+    _, rejected, specialists = ingest.intake_specialists(db, db.specialist_intake)
+    written(rejected, "rejected/specialist_intake")
+    db = db.replace(specialists=written(specialists, "steps/intake/specialists"))
+
+    judged = written(upkeep.judge_task_batches(db, db.task_batches), "steps/batches")
+    written(judged.where("NOT accepted").drop("id"), "rejected/task_batches")
+    db = db.replace(service_tasks=db.service_tasks.unionByName(judged.where("accepted").select(*SERVICE_TASKS.column_names)))
+
+    results, tasks, log = lifecycle.apply_task_commands(db, materialize=sinks.cut_lineage)
+    written(results.where("outcome = 'rejected'"), "rejected/task_commands")
+    log = written(log.select(*TASK_STATUS_HISTORY.column_names), "steps/commands/task_status_history")
+    db = db.replace(service_tasks=written(tasks, "steps/commands/service_tasks"), task_status_history=db.task_status_history.unionByName(log))
+
+    results, requests = lifecycle.advance_requests(db)
+    written(results.where("outcome = 'rejected'"), "rejected/advance_requests")
+    db = db.replace(recruitment_requests=written(requests, "steps/advance/recruitment_requests"))
+    results, requests = lifecycle.open_requests(db)
+    written(results.where("outcome = 'rejected'"), "rejected/open_requests")
+    db = db.replace(recruitment_requests=db.recruitment_requests.unionByName(written(requests, "steps/open/recruitment_requests")))
+
+    outcomes = written(upkeep.judge_deletions(db, db.task_deletions), "steps/deletions")
+    written(outcomes.where("outcome <> 'deleted'"), "rejected/task_deletions")
+    tasks, log = upkeep.without_tasks(db, outcomes.where("outcome = 'deleted'").select("task_id"))
+    db = db.replace(service_tasks=tasks, task_status_history=log)
+
+    stored = {}
+    for name in ("specialists", "service_tasks", "task_status_history", "recruitment_requests"):
+        last = received.table(name).agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+        rows, new = db.table(name), F.coalesce(F.col("id") > last, F.lit(False))
+        stored[name] = load_stored(spark, name, sinks.append_run(rows.where(~new), rows.where(new), f"{folder}/{name}", "update"))
+    return upkeep.task_overview(db.replace(**stored))
 
 
 # ------------------------------------------------------------------ streaming

@@ -52,6 +52,19 @@ def commit_table(df: DataFrame, path: str, partition_by=None, sort_within=None,
     return path
 
 
+def append_run(received: DataFrame, rows: DataFrame, path: str, run: str) -> str:
+    """Add the rows of one run to the stored table at ``path``.
+
+    A run has a partition of its own, so appending never touches earlier rows,
+    and a repeated run finds its partition written.  Any Parquet reader sees
+    received and appended rows as one table.  ``received`` fills the table when
+    it is new.
+    """
+    commit_table(received, f"{path}/run=received")
+    commit_table(rows, f"{path}/run={run}")
+    return path
+
+
 RUN_TAG_KEY = "storeworks.run.tag"
 
 

@@ -25,9 +25,10 @@ def load_table(spark: SparkSession, table: str | TableSpec, path: str) -> DataFr
     return spark.read.schema(spec.schema).parquet(path)
 
 
-def load_appended(spark: SparkSession, table: str, path: str, *appended: str) -> DataFrame:
-    """One scan over a stored table and the folders of rows appended to it."""
-    return spark.read.schema(ALL_TABLES[table].schema).parquet(path, *appended)
+def load_stored(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """A stored table with the rows of all its runs, received and appended."""
+    spec = ALL_TABLES[table]
+    return load_table(spark, spec, path).select(*spec.column_names)
 
 
 @dataclass
