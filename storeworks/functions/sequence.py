@@ -1,10 +1,9 @@
 """Consecutive numbering without funnelling rows through one task.
 
 A global ``row_number()`` moves every row into a single partition, and a
-window per group does the same for a hot group.  Both helpers here split the
-rows into buckets, number rows inside each bucket with a window, and add the
-running total of the bucket sizes, which is computed over a small table of
-one row per bucket.
+window per group does the same for a hot group.  Both helpers here number rows
+inside smaller parts and add the sizes of the parts before, which come from a
+small table of one row per part.
 """
 
 from __future__ import annotations
@@ -12,58 +11,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .columns import ntz_micros
+from ..sources.sinks import cut_lineage
 
+#: Spark's row ids hold the partition above so many bits of the place in it.
+PLACE_BITS = 33
 
-def _order_key(c: Column, dtype: str) -> Column:
-    """A number that never decreases when the column increases."""
-    if dtype.startswith("timestamp"):
-        return ntz_micros(c) if dtype == "timestamp_ntz" else F.unix_micros(c)
-    if dtype == "date":
-        return F.unix_date(c).cast("long")
-    if dtype == "string":
-        # The first six UTF-8 bytes, right-padded, read as a base-16 number:
-        # byte order is the order Spark compares strings in.
-        head = F.rpad(F.hex(F.substring(c.cast("binary"), 1, 6)), 12, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return c.cast("double")
 
+def ordered_sequence(df: DataFrame, order_cols: list[str], name: str = "seq", start: Column | int = 0) -> DataFrame:
+    """Add ``name`` = start + 1, 2, 3 ... in ``order_cols`` order (nulls last).
 
-def ordered_sequence(df: DataFrame, order_cols: list[str], name: str = "seq",
-                     start: Column | int = 0, buckets: int = 64,
-                     nulls_last: bool = True) -> DataFrame:
-    """Add ``name`` = start + 1, 2, 3 ... in ``order_cols`` order over all rows.
-
-    Rows are bucketed by ranges of the leading order column (boundaries from
-    ``percentile_approx``, a fixed-size array), so ties on it share a bucket
-    and the buckets follow the global order.  The result depends only on the
-    values, never on how the input is partitioned.  ``start`` may be a column
-    of a one-row frame already joined to ``df``.
+    Rows are range-partitioned by all order columns together, so a value that
+    most rows share, or null, is split by the columns after it.  The adaptive
+    planner sizes the partitions.  They are written once, so a lost executor
+    cannot change the ranges halfway.  If no two rows agree in all order columns,
+    the numbers depend only on the values.
     """
-    lead = order_cols[0]
-    dtype = dict(df.dtypes)[lead]
-    key = _order_key(F.col(lead), dtype)
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = (df.where(F.col(lead).isNotNull())
-              .agg(F.percentile_approx(key, fractions, 10000).alias("_bounds")))
-    keyed = df.withColumn("_key", key).withColumn("_bounds", bounds.scalar())
-    bucket = F.when(F.col("_key").isNull(), F.lit(buckets if nulls_last else -1)).otherwise(
-        F.size(F.filter(F.coalesce(F.col("_bounds"), F.array().cast("array<double>")),
-                        lambda b: b < F.col("_key"))))
-    keyed = keyed.withColumn("_bucket", bucket.cast("int")).drop("_bounds")
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    sort = [F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc_nulls_first()
-            for c in order_cols]
-    w = Window.partitionBy("_bucket").orderBy(*sort)
+    order = [F.col(c).asc_nulls_last() for c in order_cols]
+    placed = cut_lineage(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", PLACE_BITS)
+    earlier = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_n")).select("_part", F.coalesce(earlier, F.lit(0)).alias("_before"))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (keyed.join(F.broadcast(offsets), "_bucket", "left")
-            .withColumn(name, (start_col + F.coalesce(F.col("_offset"), F.lit(0))
-                               + F.row_number().over(w)).cast("long"))
-            .drop("_bucket", "_offset", "_key"))
+    place = F.col("_at") - F.shiftleft("_part", PLACE_BITS)
+    return (placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")  # one row per partition
+            .withColumn(name, (start_col + F.col("_before") + place + 1).cast("long")).drop("_part", "_before", "_at"))
 
 
 def number_within_groups(df: DataFrame, group_cols: list[str], order_col: str,
