@@ -26,6 +26,8 @@ FIRST_WIDTH = 1.6
 WIDEN = 1.1
 #: To verify before stopping: a share of a part's vectors, and so many times k.
 VERIFY, VERIFY_K = 0.1, 15
+#: Bands of vector lengths: how many until the length doubles, and the last one on either side of 1.
+BANDS_PER_DOUBLING, SHORTEST_BAND = 2, 40
 
 
 class SortedLines:
@@ -78,15 +80,22 @@ def near_vectors(vectors: DataFrame, queries: DataFrame, k: int, part_rows: int
     """
     norm = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
     vectors, queries = vectors.where(norm > 0), queries.where(norm > 0)
-    size = vectors.agg(F.count("*").alias("n"), F.max(norm).alias("m")).first()
-    parts, largest = max(1, -(-size.n // part_rows)), float(np.sqrt(size.m or 1.0))
-    asked, held = in_blocks(queries, vectors, F.pmod(F.xxhash64("id"), F.lit(parts)), parts, block)
+    # Lines tell directions apart only among vectors of similar length.
+    band = F.greatest(F.lit(-SHORTEST_BAND), F.least(F.lit(SHORTEST_BAND), F.round(F.log2(norm) / 2 * BANDS_PER_DOUBLING)))
+    first, parts = {}, 0
+    for r in vectors.groupBy(band.alias("band")).count().collect():  # at most 2 * SHORTEST_BAND + 1
+        first[r.band] = (parts, -(-r["count"] // part_rows))
+        parts += first[r.band][1]
+    part = F.lit(0).cast("long")
+    for b, (start, n) in first.items():
+        part = F.when(band == b, start + F.pmod(F.xxhash64("id"), F.lit(n))).otherwise(part)
+    asked, held = in_blocks(queries, vectors, part, max(1, parts), block)
 
     def search(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(rows) and len(asked):
             ids, x = rows["id"].to_numpy(), matrix(rows["v"])
-            index = SortedLines(x, largest)
+            index = SortedLines(x, np.linalg.norm(x, axis=1).max())
             names, points = asked["id"].to_numpy(), matrix(asked["v"])
             for i, near in index.candidates(points, VERIFY_K * k + int(VERIFY * len(ids))):
                 own, q = names[i], points[i]
