@@ -1,9 +1,9 @@
 """Consecutive numbering without funnelling rows through one task.
 
 A global ``row_number()`` moves every row into a single partition, and a
-window per group does the same for a hot group.  Both helpers here number rows
-inside smaller parts and add the sizes of the parts before, which come from a
-small table of one row per part.
+window per group does the same for a hot group.  The helpers here number or add
+up rows inside smaller parts and add what the parts before hold, which comes
+from a small table of one row per part.
 """
 
 from __future__ import annotations
@@ -37,6 +37,28 @@ def ordered_sequence(df: DataFrame, order_cols: list[str], name: str = "seq", st
             .withColumn(name, (start_col + F.col("_before") + place + 1).cast("long")).drop("_part", "_before", "_at"))
 
 
+def earlier_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], sums: list[str]) -> DataFrame:
+    """Replace each column of ``sums`` by its sum over the earlier rows of the group.
+
+    Rows are range-partitioned by group and order, so a hot group spreads over
+    many parts.  A part continues at most one group of the part before it;
+    what that group held until then is one row, small enough to broadcast.
+    """
+    placed = cut_lineage(df.repartitionByRange(*group_cols, *order_cols).withColumn("_part", F.spark_partition_id()))
+    before = Window.unboundedPreceding, -1
+    inside = Window.partitionBy(*group_cols, "_part").orderBy(*order_cols).rowsBetween(*before)
+    across = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(*before)
+    carried = (placed.groupBy(*group_cols, "_part").agg(*[F.sum(c).alias(c) for c in sums])
+               .select(*[F.col(c).alias(f"_of_{c}") for c in group_cols], F.col("_part").alias("_into"),
+                       F.count("*").over(across).alias("_parts"), *[F.sum(c).over(across).alias(f"_{c}") for c in sums])
+               .where("_parts > 0"))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group_cols]
+    kept = [c for c in df.columns if c not in sums]
+    return (placed.select(*kept, "_part", *[F.coalesce(F.sum(c).over(inside), F.lit(0)).alias(c) for c in sums])
+            .join(F.broadcast(carried), [F.col("_part") == F.col("_into"), *same], "left")
+            .select(*kept, *[(F.col(c) + F.coalesce(F.col(f"_{c}"), F.lit(0))).alias(c) for c in sums]))
+
+
 def number_within_groups(df: DataFrame, group_cols: list[str], order_col: str,
                          name: str = "rank", salts: int = 32) -> DataFrame:
     """Add ``name`` = 1..n inside each group, in no particular order across

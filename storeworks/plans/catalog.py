@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (approx, graph, history, ingest, lifecycle, matching, quality, reports,
+from ..operators import (approx, features, graph, history, ingest, lifecycle, matching, quality, reports,
                          predict, similarity, upkeep, views)
 from ..sources import sinks
 from ..sources.schema import DOMAIN_TABLES, SERVICE_TASKS, TASK_STATUS_HISTORY
@@ -657,6 +657,10 @@ def predict_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("model_auc", F.lit(float(auc)))
 
 
+def assignment_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.assignment_features(load_db(spark, data_dir))
+
+
 def predict_close_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted hours to closing for assigned tasks, with the held-out
     mean absolute error of the model and of a constant guess."""

@@ -1,11 +1,11 @@
-"""Consecutive numbers do not depend on how rows are split."""
+"""Consecutive numbers and running sums do not depend on how rows are split."""
 
 import datetime as dt
 import random
 
 import pytest
 
-from storeworks.functions.sequence import ordered_sequence
+from storeworks.functions.sequence import earlier_sums, ordered_sequence
 
 AT = dt.datetime(2026, 7, 1, 12)
 
@@ -29,3 +29,18 @@ def test_one_dominant_value_is_numbered_in_full_order(spark, share, hot):
 
 def test_numbering_an_empty_table(spark):
     assert ordered_sequence(spark.createDataFrame([], "a string, id long"), ["a"]).columns == ["a", "id", "seq"]
+
+
+def test_earlier_sums_of_a_group_in_many_parts(spark):
+    """One group holds most rows, another has a null key."""
+    rows = [(1 if i % 10 else None, i * 7 % 1000, i % 5) for i in range(1000)]
+    df = spark.createDataFrame(rows, "g long, at long, n long").repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["at"]: r["n"] for r in earlier_sums(df, ["g"], ["at"], ["n"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    so_far = {}
+    for g, at, n in sorted(rows, key=lambda r: r[1]):
+        assert got[at] == so_far.get(g, 0)
+        so_far[g] = so_far.get(g, 0) + n
