@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (approx, features, graph, history, ingest, lifecycle, matching, quality, reports,
+from ..operators import (approx, dump, features, graph, history, ingest, lifecycle, matching, quality, reports,
                          predict, similarity, upkeep, views)
 from ..sources import sinks
 from ..sources.schema import DOMAIN_TABLES, SERVICE_TASKS, TASK_STATUS_HISTORY
@@ -310,6 +310,25 @@ def load_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_database(spark, data_dir, folder)
 
 
+def dump_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the accepted rows of all domain tables as a PostgreSQL dump.
+
+    ``declarations`` is run first, then each file of ``rows/<table>`` is loaded
+    with COPY, parents first, then ``next_ids`` is run.  Returns the written lines.
+    """
+    folder = sinks.run_folder(spark, "dump_database", data_dir)
+    ingest.load_database(spark, data_dir, folder)
+    tables = {name: ingest.read_written(spark, spec, f"{folder}/accepted/{name}") for name, spec in DOMAIN_TABLES.items()}
+    sinks.commit_text(spark.createDataFrame([(dump.declarations(),)], "line string").coalesce(1), f"{folder}/dump/declarations")
+    sinks.commit_text(dump.next_ids(tables), f"{folder}/dump/next_ids")
+    written = []
+    for name, rows in tables.items():
+        path = sinks.commit_text(rows.select(dump.copy_line(DOMAIN_TABLES[name])), f"{folder}/dump/rows/{name}")
+        row_id = F.substring_index("value", "\t", 1).cast("long")
+        written.append(spark.read.text(path, lineSep="\n").select(F.lit(name).alias("table_name"), row_id.alias("row_id"), F.col("value").alias("line")))
+    return reduce(DataFrame.unionByName, written)
+
+
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """New task ids for the create commands, above the largest task id."""
     db = load_db(spark, data_dir)

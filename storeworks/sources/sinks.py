@@ -52,6 +52,13 @@ def commit_table(df: DataFrame, path: str, partition_by=None, sort_within=None,
     return path
 
 
+def commit_text(lines: DataFrame, path: str) -> str:
+    """Write a single text column as UTF-8 lines, unless a committed copy is there."""
+    if not is_committed(lines.sparkSession, path):
+        lines.write.mode("overwrite").text(path)
+    return path
+
+
 def append_run(received: DataFrame, rows: DataFrame, path: str, run: str) -> str:
     """Add the rows of one run to the stored table at ``path``.
 
