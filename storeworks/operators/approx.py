@@ -3,15 +3,12 @@
 * Distinct specialists per region: HyperLogLog++ (``approx_count_distinct``).
 * Lead-time quantiles: Greenwald-Khanna summaries (``percentile_approx``),
   one pass, merged across partitions.
-* Frequent stores: Misra-Gries summaries computed per partition in one pass
-  with a fixed number of counters, merged by key and reduced once more.
+* Frequent stores: a frequent-items summary with a fixed number of counters
+  (``approx_top_k``), one pass, merged across partitions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,56 +41,15 @@ def approx_lead_time_quantiles(db: Db, needs: DataFrame | None = None,
                     F.col("_q")[1].alias("p90_est"), F.col("_q")[2].alias("p99_est")))
 
 
-def _misra_gries(counts: dict, k: int) -> dict:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {key: c - cut for key, c in counts.items() if c > cut}
-
-
-def frequent_items(df: DataFrame, column: str, counters: int = 2000) -> DataFrame:
-    """Heavy hitters of ``column`` in one pass with bounded memory.
-
-    Each partition keeps at most ``counters`` Misra-Gries counters and
-    reports them with its row count; summaries are merged by key and reduced
-    to ``counters`` again.  A count is never over the truth and at most
-    (rows / (counters + 1)) under it.  Returns ``item, count, n_rows``.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        n = 0
-        for b in batches:
-            vals = b[column].dropna()
-            n += len(b)
-            for key, c in vals.value_counts().items():
-                counts[key] = counts.get(key, 0) + int(c)
-            counts = _misra_gries(counts, counters)
-        rows = [(int(k), int(c), 0) for k, c in counts.items()]
-        rows.append((None, 0, n))
-        yield pd.DataFrame(rows, columns=["item", "count", "n_rows"])
-
-    summaries = (df.select(column)
-                 .mapInPandas(summarize, "item long, count long, n_rows long"))
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("n_rows").alias("n_rows"))
-    total = merged.agg(F.sum("n_rows")).scalar()
-    items = merged.where(F.col("item").isNotNull())
-    # The (counters + 1)-th largest merged count is subtracted from all.
-    cut = (items.orderBy(F.desc("count")).limit(counters + 1)
-           .agg(F.when(F.count(F.lit(1)) > counters, F.min("count")).otherwise(F.lit(0)))).scalar()
-    return (items.select("item", (F.col("count") - cut).alias("count"))
-            .where(F.col("count") > 0)
-            .withColumn("n_rows", total))
-
-
-def frequent_stores(db: Db, min_share: float = 0.009, counters: int = 2000) -> DataFrame:
-    """Stores raising at least about 1% of all tasks, with estimated share.
+def frequent_stores(db: Db, share: float = 0.01, tracked: int = 20_000) -> DataFrame:
+    """Stores raising about ``share`` of all tasks or more, with estimated share.
 
-    Misra-Gries counts never exceed the truth, so a store reported at
-    ``min_share`` truly has at least that share, and with 2000 counters a
-    store with 1% share is under-counted by at most 0.05 points.
+    One aggregate keeps ``tracked`` counters and the number of all tasks.  A
+    count is never under the truth and at most 3.5 / ``tracked`` of all tasks
+    over it, so the cut, a twentieth below ``share``, misses no such store.
     """
-    f = frequent_items(db.service_tasks, "store_id", counters)
-    share = F.col("count").cast("double") / F.col("n_rows").cast("double")
-    return (f.select(F.col("item").alias("store_id"), share.alias("share_est"))
-            .where(F.col("share_est") >= min_share))
+    most = int(2 / share)  # no more stores can reach the cut
+    found = db.service_tasks.agg(F.expr(f"approx_top_k(store_id, {most}, {tracked})").alias("top"), F.count("*").alias("n"))
+    return (found.select(F.inline("top"), "n")
+            .select(F.col("item").alias("store_id"), (F.col("count") / F.col("n")).alias("share_est"))
+            .where((F.col("share_est") >= share * 0.95) & F.col("store_id").isNotNull()))
