@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (approx, dump, features, graph, history, ingest, lifecycle, matching, quality, reports,
+from ..operators import (approx, dump, duplicates, features, graph, history, ingest, lifecycle, matching, quality, reports,
                          predict, similarity, upkeep, views)
 from ..sources import sinks
 from ..sources.schema import DOMAIN_TABLES, SERVICE_TASKS, TASK_STATUS_HISTORY
@@ -492,6 +492,18 @@ def cancel_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single_kind(spark, data_dir, "cancel", "cancel_tasks")
 
 
+def cancel_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancels tasks that a store raised again, in the name of the central
+    dispatch account; writes the new task table and appends to the stored log."""
+    db = load_db(spark, data_dir)
+    folder = sinks.run_folder(spark, "cancel_duplicates", data_dir)
+    judged = spark.read.parquet(sinks.commit_table(duplicates.judge_duplicates(db), f"{folder}/results"))
+    tasks, log = duplicates.cancel_duplicates(db, judged, actor_id=1, at="2026-07-01 00:00:00")
+    sinks.commit_table(tasks, f"{folder}/service_tasks", partition_by=["status"])
+    _append_log(db, folder, log)
+    return judged
+
+
 def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends log rows for the accepted create, send, assign, close and cancel
     commands to the stored log, whose earlier rows are never rewritten."""
