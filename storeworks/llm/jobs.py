@@ -44,8 +44,10 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         kinds = F.array(*map(F.lit, secrets.KINDS))
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s.kind), s.start, s.stop)), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(secrets.KINDS)]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long")
+
+    counts = [count(k).alias(f"n_{name}") for k, name in enumerate(secrets.KINDS)]
     known = F.filter("spans", lambda s: s.kind < secrets.KINDS.index("random"))
     return found.select("doc_id", *counts[:3], F.sha2(places(known), 256).alias("base_sha256"),
                         places(F.col("spans")).alias("spans"), counts[3])
