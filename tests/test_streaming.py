@@ -10,6 +10,7 @@ import pytest
 from storeworks.plans import catalog
 from storeworks.sql import reference_sql
 from storeworks.streaming import jobs
+from storeworks.streaming.runner import table_stream
 
 from .compare import assert_same
 
@@ -63,6 +64,13 @@ def test_incremental_run_with_restart_matches_batch(spark, name, run, punctuated
     assert again.count() == result.count()
 
 
+@pytest.mark.parametrize("build,slow", [(jobs.build_actor_sessions, "Deduplicate")])
+def test_streams_over_a_large_log_avoid_slow_steps(spark, build, slow):
+    """A Python call per task, or a copy of the whole log in state."""
+    log = table_stream(spark, os.path.join(os.environ["TEST_DATA_DIR"], SOURCE), "task_status_history")
+    assert slow not in build(log)._jdf.queryExecution().analyzed().toString()
+
+
 @pytest.mark.parametrize("job,table,order", [("stream_notifications_late", "live_feed", [("arrived_at", "ascending"), ("delivery_id", "ascending")]),
                                              ("stream_notifications", "task_status_history", [("id", "ascending")])])
 def test_stream_goes_on_when_files_arrive_and_restarts_when_they_change(spark, job, table, order):
