@@ -64,7 +64,7 @@ def test_incremental_run_with_restart_matches_batch(spark, name, run, punctuated
     assert again.count() == result.count()
 
 
-@pytest.mark.parametrize("build,slow", [(jobs.build_actor_sessions, "Deduplicate")])
+@pytest.mark.parametrize("build,slow", [(jobs.build_actor_sessions, "Deduplicate"), (jobs.build_unassigned_alerts, "InPandas")])
 def test_streams_over_a_large_log_avoid_slow_steps(spark, build, slow):
     """A Python call per task, or a copy of the whole log in state."""
     log = table_stream(spark, os.path.join(os.environ["TEST_DATA_DIR"], SOURCE), "task_status_history")
