@@ -3,6 +3,7 @@ well-formed and cover the tasks they promise."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from storeworks.operators import matching, predict
@@ -61,3 +62,13 @@ def test_best_assignment_is_a_maximum_matching(spark):
     ns = specs.groupby(["specialization_id", "region"]).size()
     expected = sum(min(n, ns.get(k, 0)) for k, n in nt.items())
     assert len(pairs) == expected
+
+
+@pytest.mark.parametrize("job", [predict.predict_cancellation])
+def test_training_reads_written_features_without_texts(spark, monkeypatch, job):
+    """Each pass of the training would repeat the joins otherwise."""
+    written, cut = [], predict.cut_lineage
+    monkeypatch.setattr(predict, "cut_lineage", lambda df: written.append(df.columns) or cut(df))
+    job(_db(spark))
+    features = [columns for columns in written if "planned_days" in columns]
+    assert len(features) == 1 and "description" not in features[0]
