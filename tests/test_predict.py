@@ -64,7 +64,7 @@ def test_best_assignment_is_a_maximum_matching(spark):
     assert len(pairs) == expected
 
 
-@pytest.mark.parametrize("job", [predict.predict_cancellation])
+@pytest.mark.parametrize("job", [predict.predict_cancellation, predict.predict_close_hours])
 def test_training_reads_written_features_without_texts(spark, monkeypatch, job):
     """Each pass of the training would repeat the joins otherwise."""
     written, cut = [], predict.cut_lineage
