@@ -48,41 +48,42 @@ def store_backlog_ranks(db: Db, damping: float = 0.85, tol: float = 5e-10) -> Da
     Since w(i, j) sums over shared specialists, a store's incoming mass is
     the sum, over its specialists s, of S(s) minus its own share, where
     S(s) adds r(j) / W(j) over the stores of s.  Each round therefore needs
-    one aggregate per specialist and one per store.  Stores without edges
-    spread their rank evenly.  Rounds end once no rank moves by more than
-    ``tol`` of the average rank.
+    one aggregate per specialist and one per store.
+
+    Links work both ways, so Chebyshev steps apply: they mix each new rank
+    with the one before and need about 35 rounds where plain repetition needs
+    130.  Rounds end once no rank is further than ``tol`` of the average rank
+    from what its neighbours give it.
     """
     edges = cut_lineage(store_specialist_edges(db))
     degree = edges.groupBy("specialist_id").agg(F.count(F.lit(1)).alias("deg"))
-    stores = (edges.join(degree, "specialist_id").groupBy("store_id")
-              .agg(F.sum(F.col("deg") - 1).alias("W"), F.count(F.lit(1)).alias("n_specs")))
-    stores = cut_lineage(stores)
-    n = float(stores.count())
+    edges = edges.join(degree, "specialist_id")
+    # Of a specialist with one store nothing flows on.
+    shared = F.col("deg") > 1
+    stores = cut_lineage(edges.groupBy("store_id").agg(F.sum(F.col("deg") - 1).alias("W"), F.count_if(shared).alias("n_specs")))
+    n, alone = stores.agg(F.count(F.lit(1)), F.count_if(F.col("W") == 0)).first()
     if n == 0:
         return stores.select("store_id", F.lit(0.0).alias("rank"))
-    ranks = cut_lineage(stores.select("store_id", "W", "n_specs", F.lit(1.0 / n).alias("rank")))
-    # The mass of stores without edges is read back with each round's
-    # convergence check, so a round costs one write and one small aggregate.
-    dangling = ranks.where(F.col("W") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    while True:
-        share = F.when(F.col("W") > 0, F.col("rank") / F.col("W")).otherwise(F.lit(0.0))
-        x = ranks.select("store_id", share.alias("x"))
-        per_spec = edges.join(x, "store_id").groupBy("specialist_id").agg(F.sum("x").alias("S"))
-        incoming = (edges.join(per_spec, "specialist_id").groupBy("store_id")
-                    .agg(F.sum("S").alias("in_sum")))
-        ranks = (ranks.join(incoming, "store_id", "left").join(x, "store_id")
-                 .select("store_id", "W", "n_specs", F.col("rank").alias("prev_rank"),
-                         (F.lit((1 - damping) / n)
-                          + F.lit(damping) * (F.coalesce("in_sum", F.lit(0.0))
-                                              - F.col("n_specs") * F.col("x") + F.lit(dangling / n)))
-                         .alias("rank")))
+    # Stores without edges spread their rank evenly, so each keeps what every store gets.
+    base = (1 - damping) / (n - damping * alone)
+    # Each copy lies in the order of its aggregate, which then moves one row per
+    # specialist or store instead of one per edge.
+    by_specialist = cut_lineage(edges.where(shared).select("store_id", "specialist_id").repartition("specialist_id"))
+    by_store = cut_lineage(by_specialist.repartition("store_id"))
+    ranks = stores.where(F.col("W") > 0).withColumns({"rank": F.lit(1.0 / n), "before": F.lit(0.0)})
+    weight = 1.0
+    while alone < n:
+        x = ranks.select("store_id", (F.col("rank") / F.col("W")).alias("x"))
+        # Written, the sums have a known size, and small ones are not joined by moving all edges.
+        per_spec = cut_lineage(by_specialist.join(x, "store_id").groupBy("specialist_id").agg(F.sum("x").alias("S")))
+        incoming = by_store.join(per_spec, "specialist_id").groupBy("store_id").agg(F.sum("S").alias("in_sum"))
+        given = F.lit(base) + F.lit(damping) * (F.col("in_sum") - F.col("n_specs") * F.col("rank") / F.col("W"))
         # A round reads the previous ranks twice, so chaining rounds would
         # multiply the plan; each round is written out instead.
-        ranks = cut_lineage(ranks)
-        delta, dangling = ranks.agg(
-            F.max(F.abs(F.col("rank") - F.col("prev_rank"))),
-            F.coalesce(F.sum(F.when(F.col("W") == 0, F.col("rank"))), F.lit(0.0))).first()
-        ranks = ranks.drop("prev_rank")
-        if delta is None or delta < tol / n:
+        ranks = cut_lineage(ranks.join(incoming, "store_id").withColumn("given", given).select(
+            "store_id", "W", "n_specs", (F.col("before") + F.lit(weight) * (F.col("given") - F.col("before"))).alias("rank"),
+            F.col("rank").alias("before"), F.abs(F.col("given") - F.col("rank")).alias("off")))
+        if ranks.agg(F.max("off")).first()[0] < tol / n:
             break
-    return ranks.select("store_id", "rank")
+        weight = 1 / (1 - damping ** 2 * weight / (2 if weight == 1 else 4))
+    return ranks.select("store_id", "rank").union(stores.where(F.col("W") == 0).select("store_id", F.lit(base)))
