@@ -47,3 +47,21 @@ def test_ranks_settle_in_few_rounds(spark, written):
         ranks = {s: 0.03 + 0.85 * (sum(ranks[o] / len(near[o]) for o in near[s]) + ranks[9] / 5) for s in ranks}
     assert got == pytest.approx(ranks, abs=1e-9)
     assert len(written) < 100
+
+
+def test_late_rows_read_a_batch_once(spark, scratch_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def count(value):
+        seen.add(1)
+        return value
+
+    log = _db(spark, task_status_history=[{"id": i, "task_id": 1, "changed_at": NOON - dt.timedelta(days=2 * (i == 7))}
+                                          for i in range(1, 11)]).task_status_history
+    batch = log.withColumn("id", count("id")).withColumn(END, F.lit(False))
+    progress = KeyedTable(f"{scratch_dir}/progress", ["k"], StructType.fromDDL("k int, newest timestamp_ntz"))
+    jobs._late_step(progress, f"{scratch_dir}/late", f"{scratch_dir}/clean", 24)(batch, 0)
+    assert [r["history_id"] for r in spark.read.parquet(f"{scratch_dir}/late").collect()] == [7]
+    assert spark.read.parquet(f"{scratch_dir}/clean").count() == 9
+    assert seen.value == 10
