@@ -65,3 +65,13 @@ def test_late_rows_read_a_batch_once(spark, scratch_dir):
     assert [r["history_id"] for r in spark.read.parquet(f"{scratch_dir}/late").collect()] == [7]
     assert spark.read.parquet(f"{scratch_dir}/clean").count() == 9
     assert seen.value == 10
+
+
+def test_lone_descriptions_go_no_further(spark, written):
+    texts = [" ".join(f"w{i}x{k}" for k in range(6)) for i in range(200)] + ["the door of the cold store sticks again"] * 2
+    # The last two tasks lie on both sides of a border between time spans.
+    border = dt.datetime(1970, 1, 1) + dt.timedelta(days=14 * similarity.SPAN_WINDOWS * 360)
+    db = _db(spark, service_tasks=[{"id": i, "store_id": 1, "description": t, "created_at": border + dt.timedelta(days=5 if i % 2 else -5)}
+                                   for i, t in enumerate(texts)])
+    assert [tuple(r) for r in similarity.near_duplicate_tasks(db).collect()] == [(1, 200, 201, 1.0)]
+    assert max(df.count() for df in written) <= 32
