@@ -49,20 +49,20 @@ def check_not_null(db: Db) -> DataFrame:
 def unique_violations(spec: TableSpec, df: DataFrame) -> DataFrame:
     """Rows whose non-null unique value occurs in more than one distinct row.
 
-    First a partial-aggregated count per value finds values seen more than
-    once; only rows carrying such values are de-duplicated and recounted, so
-    exact copies of one row are no violation and the full table is never
-    de-duplicated.
+    Rows are compared by a digest of all their columns, so exact copies of one
+    row are no violation, and only values and digests are grouped, never whole
+    rows.  Copies may be listed more than once.
     """
+    # A digest passes over nulls, so where they stand is part of it.
+    digest = F.xxhash64(*spec.column_names, *[F.isnull(c) for c in spec.column_names])
     frames = []
     for c in spec.unique:
-        seen = df.where(F.col(c).isNotNull()).groupBy(c).count().where(F.col("count") > 1).select(c)
-        suspects = df.join(seen, c, "left_semi").distinct()
-        clashing = suspects.groupBy(c).count().where(F.col("count") > 1).select(c)
+        clashing = (df.where(F.col(c).isNotNull()).groupBy(c).agg(F.min(digest).alias("_low"), F.max(digest).alias("_high"))
+                    .where("_low <> _high").select(c))
+        rows = clashing if c == spec.key else df.join(clashing, c, "left_semi")
         frames.append(
-            suspects.join(clashing, c, "left_semi")
-            .select(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_id"),
-                    F.lit("unique").alias("rule"), F.lit(c).alias("column_name"))
+            rows.select(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_id"),
+                        F.lit("unique").alias("rule"), F.lit(c).alias("column_name"))
         )
     return _union(frames)
 

@@ -75,3 +75,17 @@ def test_lone_descriptions_go_no_further(spark, written):
                                    for i, t in enumerate(texts)])
     assert [tuple(r) for r in similarity.near_duplicate_tasks(db).collect()] == [(1, 200, 201, 1.0)]
     assert max(df.count() for df in written) <= 32
+
+
+def test_load_keeps_no_second_copy_of_a_table(spark, written, odd_dir, scratch_dir):
+    ingest.load_database(spark, odd_dir, scratch_dir)
+    assert written and not [df for df in written if len(df.columns) > 2]
+
+
+def test_distinct_rows_and_unique_values_with_nulls(spark):
+    rows = [(1, "a", None, None), (1, "a", None, None), (2, "a", None, None), (3, "b", None, None), (3, None, "b", None),
+            (None, "c", None, None), (None, "c", None, None), (None, "d", None, None)]
+    df = spark.createDataFrame(rows, SPECIALIZATIONS.schema)
+    assert sorted(map(repr, ingest.distinct_rows(df).collect())) == sorted(map(repr, df.distinct().collect()))
+    found = {(r["row_id"], r["column_name"]) for r in quality.unique_violations(SPECIALIZATIONS, df).collect()}
+    assert found == {(3, "id"), (1, "name"), (2, "name")}
