@@ -1,8 +1,8 @@
 """Upkeep of the stored tables: bulk inserts and deletes in batches, repairs
 from the status log, one spelling per region, and a full validation.
 
-Every operator returns what it decided and the rows to write; nothing is
-written here.
+Every operator returns what it decided and the rows to write; only temporary
+tables are written here.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from ..sources.schema import DOMAIN_TABLES, NOW, SERVICE_TASKS
 from ..sources.tables import Db
 from . import quality
 from .history import log_milestones
-from .ingest import assign_ids, validate_task_batch
+from .ingest import assign_ids, distinct_rows, validate_task_batch
 
 #: How far a status is along the process; the two ends rank equal.
 PROGRESS = {"new": 0, "in_progress": 1, "completed": 2, "closed": 3, "cancelled": 3}
@@ -141,6 +141,18 @@ def judged_rows(db: Db, table: str, broken: DataFrame) -> DataFrame:
             .select(*spec.column_names, F.coalesce("reasons", F.array().cast("array<string>")).alias("reasons")))
 
 
+def split_judged(db: Db, table: str, broken: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows of a table that break no rule, and the others with their ``reasons``.
+
+    The few bad rows are picked out first, and good ones stay where they are
+    unless their key repeats.
+    """
+    rows, own = db.table(table), broken.where(F.col("table_name") == table)
+    listed = F.col(DOMAIN_TABLES[table].key).eqNullSafe(F.col("row_id"))
+    return (distinct_rows(rows.join(own, listed, "left_anti"), DOMAIN_TABLES[table].key),
+            judged_rows(db.replace(**{table: rows.join(own, listed, "left_semi")}), table, broken))
+
+
 def task_overview(db: Db) -> DataFrame:
     """Every task with how many log rows and requests it has; exact repeats of
     a log row count once."""

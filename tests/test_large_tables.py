@@ -89,3 +89,10 @@ def test_distinct_rows_and_unique_values_with_nulls(spark):
     assert sorted(map(repr, ingest.distinct_rows(df).collect())) == sorted(map(repr, df.distinct().collect()))
     found = {(r["row_id"], r["column_name"]) for r in quality.unique_violations(SPECIALIZATIONS, df).collect()}
     assert found == {(3, "id"), (1, "name"), (2, "name")}
+
+
+def test_validation_writes_each_row_once(spark, monkeypatch, odd_dir):
+    paths, commit = [], sinks.commit_table
+    monkeypatch.setattr(sinks, "commit_table", lambda df, path, **how: paths.append(path) or commit(df, path, **how))
+    catalog.validate_batch_all_tables(spark, odd_dir)
+    assert [p.split("/")[-2] for p in paths if p.endswith("/service_tasks")] == ["accepted", "quarantine"]
