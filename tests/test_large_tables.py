@@ -96,3 +96,8 @@ def test_validation_writes_each_row_once(spark, monkeypatch, odd_dir):
     monkeypatch.setattr(sinks, "commit_table", lambda df, path, **how: paths.append(path) or commit(df, path, **how))
     catalog.validate_batch_all_tables(spark, odd_dir)
     assert [p.split("/")[-2] for p in paths if p.endswith("/service_tasks")] == ["accepted", "quarantine"]
+
+
+def test_purge_decides_once(spark, odd_dir):
+    _, tasks, log = ingest.purge_cancelled(load_db(spark, odd_dir))
+    assert not [f for df in (tasks, log) for f in df.inputFiles() if "recruitment_requests" in f]
